@@ -41,4 +41,4 @@ def ntz(value: dt.datetime | str) -> Column:
 def utc_clock() -> Column:
     """The query's current time as a UTC wall-clock TIMESTAMP_NTZ.  In a
     streaming query it is fixed per micro-batch."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))

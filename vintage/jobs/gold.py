@@ -81,6 +81,24 @@ def gold_snapshot_diff(spark: SparkSession, base: str, old: str = AS_OF, new: st
     ).filter(F.col("status").isNotNull())
 
 
+def _as_of_rollup_sql(moment: str) -> str:
+    return q.rollup(q.latest(f"(SELECT * FROM landed_readings WHERE ingested_at <= TIMESTAMP {moment!r})"))
+
+
+GOLD_SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({_as_of_rollup_sql(AS_OF)}), n AS ({_as_of_rollup_sql(LATER)}),
+j AS (SELECT coalesce(n.city, o.city) AS city, coalesce(n.obs_date, o.obs_date) AS obs_date,
+  CASE WHEN o.city IS NULL THEN 'added' WHEN n.city IS NULL THEN 'removed'
+       WHEN o.avg_temp_c IS DISTINCT FROM n.avg_temp_c OR o.min_temp_c IS DISTINCT FROM n.min_temp_c
+         OR o.max_temp_c IS DISTINCT FROM n.max_temp_c OR o.avg_humidity_pct IS DISTINCT FROM n.avg_humidity_pct
+         OR o.total_precip_mm IS DISTINCT FROM n.total_precip_mm OR o.avg_wind_kmh IS DISTINCT FROM n.avg_wind_kmh
+         OR o.readings IS DISTINCT FROM n.readings THEN 'changed' END AS status,
+  o.avg_temp_c AS old_avg_temp_c, n.avg_temp_c AS new_avg_temp_c, o.readings AS old_readings, n.readings AS new_readings
+  FROM o FULL OUTER JOIN n ON o.city = n.city AND o.obs_date = n.obs_date)
+SELECT * FROM j WHERE status IS NOT NULL
+"""
+
+
 def gold_full_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Replace gold with the rollup of silver, gate it, and return the table."""
     silver = read_table(spark, base, "silver_readings")
@@ -96,6 +114,14 @@ def gold_gates(spark: SparkSession, base: str) -> DataFrame:
     return quality.gold_checks(rollup(read_table(spark, base, "silver_readings")))
 
 
+GOLD_GATES_SQL = f"""
+WITH g AS ({q.rollup('silver_readings')})
+SELECT 'not_empty' AS "check", count(*) AS observed, count(*) AS total, count(*) > 0 AS passed FROM g
+UNION ALL SELECT 'max_24_readings', count(*) FILTER (WHERE readings > 24), count(*),
+  count(*) FILTER (WHERE readings > 24) = 0 FROM g
+"""
+
+
 def affected_dates(spark: SparkSession, base: str, after: str = INCREMENT_AFTER) -> DataFrame:
     """Station-days whose gold row can change because the increment (landed rows
     stamped after ``after``) brings a new or strictly newer version."""
@@ -126,6 +152,16 @@ def incremental_gold_refresh(spark: SparkSession, base: str, after: str = INCREM
     return refresh.incremental_gold(spark, silver, source, f"{root}/silver", f"{root}/gold")
 
 
+INCREMENTAL_GOLD_REFRESH_SQL = q.rollup(
+    "("
+    + q.merge_newer(
+        "SELECT * FROM "
+        + q.latest(f"(SELECT * FROM landed_readings WHERE ingested_at > TIMESTAMP {INCREMENT_AFTER!r})")
+    )
+    + ")"
+)
+
+
 def day_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Per station-day of distinct readings: how many hours, how many on the hour,
     and whether the day is complete (24), short or over-full."""

@@ -53,20 +53,7 @@ def merge_newer(spark: SparkSession, base: str) -> DataFrame:
     return merge_newer_op(target, source, KEYS, "ingested_at")
 
 
-MERGE_NEWER_SQL = f"""
-WITH s AS {q.latest('landed_readings')},
-t AS (SELECT * FROM silver_readings),
-kept AS (
-  SELECT t.* FROM t WHERE t.city IS NULL OR t.obs_time IS NULL OR NOT EXISTS (
-    SELECT 1 FROM s WHERE s.city = t.city AND s.obs_time = t.obs_time
-      AND t.ingested_at IS NOT NULL AND s.ingested_at > t.ingested_at)),
-replaced AS (
-  SELECT s.* FROM t JOIN s ON s.city = t.city AND s.obs_time = t.obs_time
-  WHERE t.ingested_at IS NOT NULL AND s.ingested_at > t.ingested_at),
-inserted AS (
-  SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.city = s.city AND t.obs_time = s.obs_time))
-SELECT * FROM kept UNION ALL SELECT * FROM replaced UNION ALL SELECT * FROM inserted
-"""
+MERGE_NEWER_SQL = q.merge_newer(f"SELECT * FROM {q.latest('landed_readings')}")
 
 
 def merge_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -136,6 +123,18 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.silver_checks(silver).unionByName(quality.constraint_checks(landed))
 
 
+QUALITY_REPORT_SQL = (
+    q.silver_gates("SELECT * FROM silver_readings")
+    + """
+UNION ALL
+SELECT 'write_constraints', count(*) FILTER (WHERE city IS NULL OR obs_time IS NULL OR payload IS NULL
+  OR length(city) > 64 OR NOT json_valid(payload)), count(*),
+  count(*) FILTER (WHERE city IS NULL OR obs_time IS NULL OR payload IS NULL
+  OR length(city) > 64 OR NOT json_valid(payload)) = 0 FROM landed_readings
+"""
+)
+
+
 def staging_write_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Landed rows the staging table would reject, with the first reason."""
     landed = read_table(spark, base, "landed_readings")
@@ -143,6 +142,14 @@ def staging_write_constraints(spark: SparkSession, base: str) -> DataFrame:
     return landed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+STAGING_WRITE_CONSTRAINTS_SQL = """
+SELECT * FROM (SELECT city, obs_time, payload, ingested_at, landing_file,
+  CASE WHEN city IS NULL OR obs_time IS NULL THEN 'null key' WHEN length(city) > 64 THEN 'city too long'
+       WHEN payload IS NULL THEN 'null payload' WHEN NOT json_valid(payload) THEN 'invalid json' END AS reason
+  FROM landed_readings) WHERE reason IS NOT NULL
+"""
+
+
 def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
     """Newest readings split into clean and quarantined, with the first rule broken."""
     from vintage.operators.anomalies import quarantine
@@ -151,7 +158,8 @@ def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""
-SELECT *, reason IS NOT NULL AS quarantined FROM (
+SELECT city, obs_time, temperature_c, humidity_pct, precipitation_mm, wind_speed_kmh, ingested_at,
+  reason IS NOT NULL AS quarantined, reason FROM (
   SELECT *, CASE WHEN city IS NULL OR obs_time IS NULL THEN 'null key'
     WHEN date_trunc('hour', obs_time) <> obs_time THEN 'not on the hour'
     WHEN obs_time > ingested_at THEN 'future'

@@ -72,3 +72,40 @@ def rollup(source: str) -> str:
         f"{total('precipitation_mm', 2)} AS total_precip_mm, {mean('wind_speed_kmh', 2)} AS avg_wind_kmh, "
         f"count(*) AS readings FROM {source} GROUP BY 1, 2"
     )
+
+
+def merge_newer(source: str, target: str = "silver_readings") -> str:
+    """Version-guarded merge of a newest-per-key ``source`` into ``target``."""
+    return f"""
+WITH s AS ({source}),
+t AS (SELECT * FROM {target}),
+kept AS (
+  SELECT t.* FROM t WHERE t.city IS NULL OR t.obs_time IS NULL OR NOT EXISTS (
+    SELECT 1 FROM s WHERE s.city = t.city AND s.obs_time = t.obs_time
+      AND t.ingested_at IS NOT NULL AND s.ingested_at > t.ingested_at)),
+replaced AS (
+  SELECT s.* FROM t JOIN s ON s.city = t.city AND s.obs_time = t.obs_time
+  WHERE t.ingested_at IS NOT NULL AND s.ingested_at > t.ingested_at),
+inserted AS (
+  SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.city = s.city AND t.obs_time = s.obs_time))
+SELECT * FROM kept UNION ALL SELECT * FROM replaced UNION ALL SELECT * FROM inserted
+"""
+
+
+def silver_gates(relation: str) -> str:
+    """The five silver gates over a relation, one row per check."""
+    return f"""
+WITH r AS ({relation}),
+c AS (SELECT count(*) AS total,
+  count(*) FILTER (WHERE city IS NULL OR obs_time IS NULL) AS null_key,
+  count(*) FILTER (WHERE temperature_c IS NULL) AS null_temperature,
+  count(*) FILTER (WHERE isnan(temperature_c) OR temperature_c < -90 OR temperature_c > 60) AS temperature_range
+  FROM r),
+d AS (SELECT count(*) AS dups FROM (SELECT city, obs_time FROM r GROUP BY ALL HAVING count(*) > 1))
+SELECT 'not_empty' AS "check", total AS observed, total, total > 0 AS passed FROM c
+UNION ALL SELECT 'unique_key', dups, total, dups = 0 FROM c, d
+UNION ALL SELECT 'null_key', null_key, total, null_key = 0 FROM c
+UNION ALL SELECT 'null_temperature', null_temperature, total,
+  coalesce(null_temperature / nullif(total, 0) < 0.05, true) FROM c
+UNION ALL SELECT 'temperature_range', temperature_range, total, temperature_range = 0 FROM c
+"""

@@ -21,6 +21,7 @@ from vintage.operators import quality
 from vintage.operators.merge import merge_newer
 from vintage.operators.rollup import daily_rollup
 from vintage.schemas import GOLD, SILVER
+from pyspark.sql.types import DateType, StructField, StructType
 from vintage.sources.tables import materialize, read_or_empty
 
 KEYS = ["city", "obs_time"]
@@ -45,7 +46,7 @@ def write_partitioned(df: DataFrame, path: str, dates_only: bool = False) -> Non
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The silver table at ``path`` (empty if absent), with its ``obs_date``."""
-    return read_or_empty(spark, path, SILVER.add(DATE, "date"))
+    return read_or_empty(spark, path, StructType(SILVER.fields + [StructField(DATE, DateType())]))
 
 
 def replace_gold(spark: SparkSession, silver: DataFrame, gold_path: str, enforce: bool = True) -> DataFrame:
