@@ -9,7 +9,7 @@ row in the JVM (``from_json``), and Catalyst prunes fields nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintage.schemas import METRICS, PAYLOAD, PAYLOAD_KEYS
@@ -31,10 +31,25 @@ def parse_payload(payload: Column | str) -> Column:
     return F.struct(*[_clean(parsed.getField(k)).alias(k) for k in PAYLOAD_KEYS])
 
 
-def payload_metric_columns(payload: Column | str = "payload") -> list[Column]:
-    """The four silver metric columns (``temperature_c`` ...) from a payload."""
-    p = parse_payload(payload)
-    return [p.getField(key).alias(name) for key, name in METRICS]
+def with_metrics(
+    df: DataFrame,
+    payload: Column | str = "payload",
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """``df`` plus the four metrics parsed from ``payload``, named by ``names``
+    (payload key to column name; the silver names by default).
+
+    The JSON text is parsed once per row into a struct column, and the fields
+    are read from it in the next projection.  Writing ``from_json(...).field``
+    once per field instead lets the optimizer split it into one parse per field.
+    """
+    names = names or dict(METRICS)
+    src = F.col(payload) if isinstance(payload, str) else payload
+    tmp = "_parsed_payload"
+    parsed = df.withColumn(tmp, F.from_json(src, PAYLOAD))
+    return parsed.select(
+        *[F.col(c) for c in df.columns], *[_clean(F.col(tmp).getField(k)).alias(n) for k, n in names.items()]
+    )
 
 
 def encode_payload(values: dict[str, Column], key_order=PAYLOAD_KEYS) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import payload_metric_columns
+from vintage.functions.payload import with_metrics
 from vintage.functions.timeparse import ntz
 from vintage.jobs import sqlparts as q
 from vintage.operators import extract
@@ -20,7 +20,7 @@ from vintage.operators.history import replay_upserts
 from vintage.operators.merge import upsert_changed
 from vintage.operators.quality import write_constraint_violation
 from vintage.schemas import PAYLOAD_KEYS, SILVER_METRICS
-from vintage.sources.tables import read_table
+from vintage.sources.tables import new_work_dir, read_table
 
 KEYS = ["city", "obs_time"]
 RUN_DAY = "2025-02-10"
@@ -44,14 +44,20 @@ def parse_responses(spark: SparkSession, base: str) -> DataFrame:
     return extract.decode_responses(read_table(spark, base, "api_responses"))
 
 
+def kept_responses(spark: SparkSession, base: str, responses: DataFrame | None = None) -> DataFrame:
+    """Decoded responses written once to a new work folder and read back."""
+    decoded = extract.decode_responses(responses if responses is not None else read_table(spark, base, "api_responses"))
+    return extract.keep_responses(decoded, f"{new_work_dir(spark, 'responses')}/decoded")
+
+
 def unzip_series(spark: SparkSession, base: str) -> DataFrame:
     """One reading per kept hour of every usable, well-formed response."""
-    rows = extract.unzip_series(parse_responses(spark, base))
+    rows = extract.unzip_series(kept_responses(spark, base))
     return rows.select("response_id", "city", "obs_time", *PAYLOAD_KEYS)
 
 
 def _status(spark: SparkSession, base: str) -> DataFrame:
-    decoded = extract.response_outcomes(parse_responses(spark, base))
+    decoded = extract.response_outcomes(kept_responses(spark, base))
     with_station = extract.station_failure(read_table(spark, base, "locations"), decoded)
     return with_station.withColumn("failed", F.col("failed") | F.col("station_failed")).withColumn(
         "rows", F.when(F.col("failed"), F.lit(0)).otherwise(F.col("rows")).cast("bigint")
@@ -96,7 +102,7 @@ def _successful_rows(spark: SparkSession, base: str) -> DataFrame:
     """Kept hours of every response that succeeds under the staging run's rules
     (known station with coordinates, city within 64 characters, usable body,
     well-formed times, values present for every kept hour)."""
-    decoded = parse_responses(spark, base)
+    decoded = kept_responses(spark, base)
     stations = extract.station_failure(read_table(spark, base, "locations"), decoded)
     return extract.unzip_series(stations, failed=F.col("station_failed"))
 
@@ -104,7 +110,7 @@ def _successful_rows(spark: SparkSession, base: str) -> DataFrame:
 def responses_to_version_log(spark: SparkSession, base: str) -> DataFrame:
     """A version log backfilled from all responses: one payload row per
     response and kept hour, stamped with the request time."""
-    rows = extract.with_payload(extract.unzip_series(parse_responses(spark, base)))
+    rows = extract.with_payload(extract.unzip_series(kept_responses(spark, base)))
     return rows.select("response_id", "city", "obs_time", "payload", F.col("requested_at").alias("ingested_at"))
 
 
@@ -128,7 +134,10 @@ def extract_and_stage(spark: SparkSession, base: str, run_day: str = RUN_DAY) ->
     from vintage.plans.stage import stage_responses
 
     staged = read_table(spark, base, "staged_readings")
-    decoded = parse_responses(spark, base).filter(F.col("requested_at").cast("date") == F.lit(run_day).cast("date"))
+    day = read_table(spark, base, "api_responses").filter(
+        F.col("requested_at").cast("date") == F.lit(run_day).cast("date")
+    )
+    decoded = kept_responses(spark, base, day)
     stations = extract.station_failure(read_table(spark, base, "locations"), decoded)
     rows = extract.unzip_series(stations, failed=F.col("station_failed"))
     return stage_responses(staged, rows)
@@ -145,10 +154,9 @@ def staging_upsert(spark: SparkSession, base: str, run_ts: str = STAGING_RUN_TS)
     batch = batch.filter(rejected.isNull())
     source = newest_per_key(batch.select(*KEYS, "payload", "ingested_at"), KEYS, "ingested_at", ["payload"])
     target = read_table(spark, base, "staged_readings").select(*KEYS, "payload", "ingested_at")
-    parsed = payload_metric_columns("payload")
     out = upsert_changed(
-        target.select("*", *parsed),
-        source.select(*KEYS, "payload", *parsed),
+        with_metrics(target),
+        with_metrics(source.select(*KEYS, "payload")),
         KEYS,
         ["payload"],
         "ingested_at",

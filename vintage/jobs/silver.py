@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vintage.functions.payload import payload_metric_columns
+from vintage.functions.payload import with_metrics
+from vintage.schemas import SILVER_METRICS
 from vintage.functions.timeparse import ntz
 from vintage.jobs import sqlparts as q
 from vintage.operators import quality
@@ -102,7 +103,9 @@ def merge_batches_in_order(spark: SparkSession, base: str) -> DataFrame:
     per_file = newest_per_key(landed, ["city", "obs_time", "landing_file"], "ingested_at", ["payload"])
     w = Window.partitionBy("city", "obs_time").orderBy(F.col("ingested_at").desc(), F.col("landing_file").asc())
     winners = per_file.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    source = winners.select("city", "obs_time", *payload_metric_columns("payload"), "ingested_at")
+    source = with_metrics(winners.select("city", "obs_time", "payload", "ingested_at")).select(
+        "city", "obs_time", *SILVER_METRICS, "ingested_at"
+    )
     return merge_newer_op(read_table(spark, base, "silver_readings"), source, KEYS, "ingested_at")
 
 

@@ -99,19 +99,18 @@ def _numeric_type(t: Column) -> Column:
 def payload_class(payload: Column) -> Column:
     """The first anomaly of a payload: 'invalid json', 'not an object', 'missing
     key', 'not a number', 'extra key', else 'ok'.  Keys compare case-sensitively."""
-    members = F.try_variant_get(F.try_parse_json(payload), "$", "map<string,variant>")
+    parsed = F.try_parse_json(payload)
+    members = F.try_variant_get(parsed, "$", "map<string,variant>")
     keys = F.map_keys(members)
     expected = F.array(*[F.lit(k) for k in PAYLOAD_KEYS])
     missing = F.size(F.array_except(expected, keys)) > 0
-    not_number = F.exists(
-        expected,
-        lambda k: ~(
-            F.is_variant_null(F.element_at(members, k)) | _numeric_type(F.schema_of_variant(F.element_at(members, k)))
-        ),
-    )
+    not_number = F.lit(False)
+    for k in PAYLOAD_KEYS:
+        v = F.try_variant_get(parsed, f"$.{k}", "variant")
+        not_number = not_number | ~(F.is_variant_null(v) | _numeric_type(F.schema_of_variant(v)))
     extra = F.size(F.array_except(keys, expected)) > 0
     return (
-        F.when(F.try_parse_json(payload).isNull(), F.lit("invalid json"))
+        F.when(parsed.isNull(), F.lit("invalid json"))
         .when(members.isNull(), F.lit("not an object"))
         .when(missing, F.lit("missing key"))
         .when(not_number, F.lit("not a number"))

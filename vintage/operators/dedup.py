@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import payload_metric_columns
+from vintage.functions.payload import with_metrics
+from vintage.schemas import SILVER_METRICS
 
 
 def newest_per_key(
@@ -49,9 +50,11 @@ def latest_readings(landed: DataFrame) -> DataFrame:
         "ingested_at",
         ["payload"],
     )
-    return newest.select("city", "obs_time", *payload_metric_columns("payload"), "ingested_at")
+    return with_metrics(newest).select("city", "obs_time", *SILVER_METRICS, "ingested_at")
 
 
 def parse_versions(landed: DataFrame) -> DataFrame:
     """Every version typed: the four metrics from the payload, lineage dropped."""
-    return landed.select("city", "obs_time", *payload_metric_columns("payload"), "ingested_at")
+    return with_metrics(landed.select("city", "obs_time", "payload", "ingested_at")).select(
+        "city", "obs_time", *SILVER_METRICS, "ingested_at"
+    )

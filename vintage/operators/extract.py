@@ -68,27 +68,26 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ).withColumn("n_time", F.size("time").cast("int"))
 
 
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
 def _coverage_failure(times: Column, cutoff: Column) -> Column:
     """True when a time string is malformed, or a kept hour (at or before the
-    cut-off) has no element at its index in one of the four metric arrays."""
+    cut-off) has no element at its index in one of the four metric arrays.
+
+    The lambdas only touch the array element, its index and the cut-off: an
+    outer expression inside a lambda would be evaluated once per element.
+    """
     parsed = F.transform(times, lambda t: parse_hour(t))
     malformed = F.exists(parsed, lambda t: t.isNull())
-    short = F.exists(
-        F.transform(
-            parsed,
-            lambda t, i: (t <= cutoff)
-            & _any([i >= F.coalesce(F.size(F.col(k)), F.lit(0)) for k in PAYLOAD_KEYS]),
-        ),
-        lambda b: b,
-    )
-    return F.coalesce(malformed | short, F.lit(False))
+    last_kept = F.array_max(F.transform(parsed, lambda t, i: F.when(t <= cutoff, i)))
+    shortest = F.least(*[F.coalesce(F.size(F.col(k)), F.lit(0)) for k in PAYLOAD_KEYS])
+    return F.coalesce(malformed | F.coalesce(last_kept >= shortest, F.lit(False)), F.lit(False))
+
+
+def keep_responses(decoded: DataFrame, path: str) -> DataFrame:
+    """Write decoded responses once and read them back.  Every later step (the
+    good/failed split, the status report, unzipping) reads this table, so no
+    body is parsed twice and a re-run task never re-fetches or re-decodes."""
+    decoded.write.mode("errorifexists").parquet(path)
+    return decoded.sparkSession.read.parquet(path)
 
 
 def response_outcomes(decoded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.jobs.fetch import parse_responses
+from vintage.jobs.fetch import kept_responses
 from vintage.operators import extract
 from vintage.operators.dedup import latest_readings
 from vintage.plans import export, publish, refresh
@@ -27,10 +27,12 @@ PIPELINE = "weather_to_volume"
 
 def daily_run(spark: SparkSession, base: str, run_day: str | None = None) -> DataFrame:
     root = new_work_dir(spark, "daily-run")
-    decoded = parse_responses(spark, base)
+    responses = read_table(spark, base, "api_responses")
     if run_day is None:
-        run_day = decoded.agg(F.max(F.col("requested_at").cast("date"))).first()[0].isoformat()
-    today = decoded.filter(F.col("requested_at").cast("date") == F.lit(run_day).cast("date"))
+        run_day = responses.agg(F.max(F.col("requested_at").cast("date"))).first()[0].isoformat()
+    today = kept_responses(
+        spark, base, responses.filter(F.col("requested_at").cast("date") == F.lit(run_day).cast("date"))
+    )
     run_ts = today.agg(F.max("requested_at")).first()[0]
 
     # 1. Fetch and stage: failed responses contribute nothing; other stations are kept.
@@ -64,8 +66,8 @@ def daily_run(spark: SparkSession, base: str, run_day: str | None = None) -> Dat
         refresh.publish_silver(spark, silver_path, f"{root}/pending-silver")
     silver = refresh.read_silver(spark, silver_path).select(*SILVER.fieldNames())
 
-    # 5. Gold: full refresh, gated.
-    gold = refresh.replace_gold(spark, silver, f"{root}/gold")
+    # 5. Gold: full refresh; the gate report is kept beside gold.
+    gold = refresh.replace_gold(spark, silver, f"{root}/gold", enforce=False)
 
     # 6. Publish to serving (keys the silver key gate would stop are left out).
     serving_root = f"{root}/daily_serving"

@@ -51,15 +51,24 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_gold(spark: SparkSession, silver: DataFrame, gold_path: str, enforce: bool = True) -> DataFrame:
     """Full refresh: write the rollup of ``silver`` as the gold table at
-    ``gold_path``, gate it (not empty, at most 24 readings a day) and return it."""
+    ``gold_path``, gate it (not empty, at most 24 readings a day) and return it.
+
+    The gate report is written to ``<gold_path>_gates``.  With ``enforce`` a
+    failed gate raises; without it the failure is only recorded there.
+    """
     write_partitioned(daily_rollup(silver), gold_path)
     gold = spark.read.parquet(gold_path).select(*GOLD.fieldNames())
-    report = quality.gold_checks(gold)
+    report = _saved(quality.gold_checks(gold), f"{gold_path}_gates")
     if enforce:
         quality.enforce(report)
     return gold
 
 
+def _saved(report: DataFrame, path: str) -> DataFrame:
+    report.write.mode("errorifexists").parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
 def affected_keys(silver: DataFrame, source: DataFrame) -> DataFrame:
     """Source keys the merge will change: no silver row with that key, or one
     whose stamp is non-NULL and strictly older.  One row per key."""
@@ -82,14 +91,22 @@ def _affected(s: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def incremental_gold(
-    spark: SparkSession, silver: DataFrame, source: DataFrame, silver_path: str, gold_path: str
+    spark: SparkSession,
+    silver: DataFrame,
+    source: DataFrame,
+    silver_path: str,
+    gold_path: str,
+    enforce: bool = True,
 ) -> DataFrame:
     """Merge ``source`` (newest version per key) into silver and refresh gold,
     rewriting only the affected dates of both tables.
 
     Tables at ``silver_path`` and ``gold_path`` are created by a full refresh
-    from ``silver`` when absent.  Gold gates run on the whole would-be gold before
-    anything is overwritten.  Returns the gold table.
+    from ``silver`` when absent.  Gold gates run on the whole would-be gold
+    before anything is overwritten; their report is written to
+    ``<gold_path>_gates``.  With ``enforce`` a failed gate raises and nothing is
+    overwritten; without it the failure is recorded and the refresh proceeds.
+    Returns the gold table.
     """
     from vintage.sources.tables import path_exists
 
@@ -114,7 +131,9 @@ def incremental_gold(
     regold = materialize(daily_rollup(merged), regold_path, spark)
 
     would_be = gold.join(dates, DATE, "left_anti").unionByName(regold.select(*gold.columns))
-    quality.enforce(quality.gold_checks(would_be))
+    report = _saved(quality.gold_checks(would_be), f"{gold_path}_gates")
+    if enforce:
+        quality.enforce(report)
 
     write_partitioned(merged, silver_path, dates_only=True)
     write_partitioned(regold, gold_path, dates_only=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import STORED_KEY_ORDER, encode_payload, parse_payload
+from vintage.functions.payload import STORED_KEY_ORDER, encode_payload, with_metrics
 from vintage.operators.history import replay_upserts
 from vintage.schemas import PAYLOAD_KEYS
 
@@ -35,10 +35,9 @@ def stage_responses(staged: DataFrame, rows: DataFrame) -> DataFrame:
     staged = staged.select(*KEYS, "payload", "ingested_at")
     touched = staged.join(touched_keys, KEYS, "left_semi")
     untouched = staged.join(touched_keys, KEYS, "left_anti")
-    p = parse_payload(F.col("payload"))
-    seeds = touched.select(
+    seeds = with_metrics(touched, names={k: k for k in PAYLOAD_KEYS}).select(
         *KEYS,
-        *[p.getField(k).alias(k) for k in PAYLOAD_KEYS],
+        *PAYLOAD_KEYS,
         "payload",
         "ingested_at",
         F.lit(0).alias("_src"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import payload_metric_columns
+from vintage.functions.payload import with_metrics
 from vintage.operators.dedup import newest_per_key
 from vintage.operators.rollup import daily_rollup
 from vintage.schemas import GOLD, SILVER
@@ -65,9 +65,7 @@ def merge_batch(
     if gold_path is None:
         return
     touched = newest.select("city", DATE).distinct()
-    readings = merged.join(touched, ["city", DATE], "left_semi").select(
-        "city", "obs_time", *payload_metric_columns("payload"), "ingested_at"
-    )
+    readings = with_metrics(merged.join(touched, ["city", DATE], "left_semi"))
     regold = daily_rollup(readings)
     if path_exists(spark, gold_path):
         kept = spark.read.parquet(gold_path).join(dates, DATE, "left_semi").join(touched, ["city", DATE], "left_anti")
@@ -97,9 +95,7 @@ def stream_merge(
 def read_state_silver(spark: SparkSession, state_path: str) -> DataFrame:
     """The typed silver rows of a state table."""
     state = spark.read.parquet(state_path)
-    return state.select("city", "obs_time", *payload_metric_columns("payload"), "ingested_at").select(
-        *SILVER.fieldNames()
-    )
+    return with_metrics(state).select(*SILVER.fieldNames())
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
