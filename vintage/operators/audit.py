@@ -89,7 +89,7 @@ def station_volume(landed: DataFrame, total_rows: int) -> DataFrame:
     per_hour = landed.groupBy("city", "obs_time").agg(F.count(F.lit(1)).alias("_n"))
     return per_hour.groupBy("city").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("readings")
-    ).withColumn("share", F.col("rows") / F.lit(float(total_rows)))
+    ).withColumn("share", F.try_divide(F.col("rows"), F.lit(float(total_rows))))
 
 
 def _numeric_type(t: Column) -> Column:
@@ -181,5 +181,5 @@ def null_rates(readings: DataFrame) -> DataFrame:
         *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("nulls")) for m in metrics]
     )
     return g.select("city", "readings", F.inline(rows)).select(
-        "city", "metric", "readings", "nulls", (F.col("nulls") / F.col("readings")).cast("double").alias("null_share")
+        "city", "metric", "readings", "nulls", F.try_divide(F.col("nulls"), F.col("readings")).cast("double").alias("null_share")
     )

@@ -6,8 +6,9 @@
 ``upsert_changed``   change-aware upsert: the source wins on every value, and the
                      change stamp moves only where a value differs (NULL-safely).
 
-Target rows with a NULL key can never match, so they bypass the join; this keeps
-them out of the single join partition that NULL keys would otherwise share.
+Rows with a NULL key can never match, so they bypass the join (target rows are
+kept, source rows inserted); this keeps them out of the single join partition
+that NULL keys would otherwise share.
 """
 
 from __future__ import annotations
@@ -44,13 +45,16 @@ def merge_newer(target: DataFrame, source: DataFrame, keys: Sequence[str], versi
 
     A target row whose non-NULL key equals a source key is replaced when its
     version is non-NULL and strictly smaller than the source's; otherwise it
-    stays.  Source keys with no target row are inserted.  Unmatched target rows,
-    NULL keys and whole repeats included, stay.  NULL values in a winning source
-    row overwrite.  Merging the same source twice changes nothing.
+    stays.  Source keys with no target row are inserted; a NULL key matches
+    nothing, so such a source row is inserted on every run.  Unmatched target
+    rows, NULL keys and whole repeats included, stay.  NULL values in a winning
+    source row overwrite.  Merging the same source twice changes nothing for
+    complete keys.
     """
     cols = target.columns
     keyed, null_keyed = _split_null_keys(target, keys)
-    j = _joined(keyed, source.select(*cols), keys)
+    source = source.select(*cols)
+    j = _joined(keyed, source, keys)
     t_ver, s_ver = F.col(f"_t.{version}"), F.col(f"_s.{version}")
     take_source = F.col("_s").isNotNull() & (
         F.col("_t").isNull() | (t_ver.isNotNull() & (s_ver > t_ver))
@@ -58,7 +62,7 @@ def merge_newer(target: DataFrame, source: DataFrame, keys: Sequence[str], versi
     merged = j.select(F.when(take_source, F.col("_s")).otherwise(F.col("_t")).alias("_r")).select(
         *[F.col(f"_r.{c}").alias(c) for c in cols]
     )
-    return merged.unionByName(null_keyed)
+    return merged.unionByName(null_keyed).unionByName(source.filter(_any_null(keys)))
 
 
 def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -74,8 +78,10 @@ def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str], ve
         .when(t_ver.isNotNull() & (s_ver > t_ver), F.lit("updated"))
         .otherwise(F.lit("stale"))
     )
-    return j.select(*keys, outcome.alias("outcome")).unionByName(
-        null_keyed.select(*keys, F.lit("untouched").alias("outcome"))
+    return (
+        j.select(*keys, outcome.alias("outcome"))
+        .unionByName(null_keyed.select(*keys, F.lit("untouched").alias("outcome")))
+        .unionByName(source.filter(_any_null(keys)).select(*keys, F.lit("inserted").alias("outcome")))
     )
 
 

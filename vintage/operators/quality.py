@@ -87,7 +87,7 @@ def silver_checks(
             (
                 "null_temperature",
                 "null_temperature",
-                F.coalesce(F.col("null_temperature") / F.col("total") < max_null_share, F.lit(True)),
+                F.coalesce(F.try_divide(F.col("null_temperature"), F.col("total")) < max_null_share, F.lit(True)),
             ),
             ("temperature_range", "temperature_range", _is_zero("temperature_range")),
         ],
