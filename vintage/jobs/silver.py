@@ -169,3 +169,11 @@ SELECT city, obs_time, temperature_c, humidity_pct, precipitation_mm, wind_speed
     WHEN isnan(temperature_c) OR temperature_c < -90 OR temperature_c > 60 THEN 'temperature out of range'
   END AS reason FROM {q.latest('landed_readings')})
 """
+
+
+def temperature_nowcast_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per-station nowcast of temperature from hour of day and the previous hour,
+    fitted on plausible silver readings, predicting every missing or suspect hour."""
+    from vintage.operators.nowcast import nowcast
+
+    return nowcast(read_table(spark, base, "silver_readings"))
