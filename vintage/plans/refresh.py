@@ -14,7 +14,7 @@ repaired by replaying the scratch rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators import quality
@@ -76,6 +76,20 @@ def affected_keys(silver: DataFrame, source: DataFrame) -> DataFrame:
     return _affected(s, silver)
 
 
+def affected_dates(silver: DataFrame, source: DataFrame) -> list:
+    """The dates of the keys the merge will change, as values.  A set of
+    calendar days, bounded by the span of the data rather than its volume, so it
+    is safe to bring to the Spark driver; as a literal list it prunes date
+    partitions when the plan is made."""
+    keys = affected_keys(silver, source)
+    return sorted(r[0] for r in keys.select(F.col("obs_time").cast("date")).distinct().collect() if r[0] is not None)
+
+
+def _in_dates(df: DataFrame, dates: list, col: Column | None = None) -> DataFrame:
+    c = F.col(DATE) if col is None else col
+    return df.filter(c.isin(dates)) if dates else df.limit(0)
+
+
 def _affected(s: DataFrame, silver: DataFrame) -> DataFrame:
     t = silver.filter(F.col("city").isNotNull() & F.col("obs_time").isNotNull()).select(
         *KEYS, F.lit(True).alias("_present"), F.col("ingested_at").alias("_t_at")
@@ -117,20 +131,17 @@ def incremental_gold(
     published = read_silver(spark, silver_path)
     gold = spark.read.parquet(gold_path)
 
-    source = source.select(*SILVER.fieldNames())
-    dates = (
-        affected_keys(published, source).select(F.col("obs_time").cast("date").alias(DATE)).distinct()
-    )
-    # Only the affected date partitions are read (the semi join on the partition
-    # column allows dynamic partition pruning) and merged.
-    target = published.join(dates, DATE, "left_semi").drop(DATE)
-    incoming = _with_date(source).join(dates, DATE, "left_semi").drop(DATE)
+    source = materialize(source.select(*SILVER.fieldNames()), f"{gold_path}.pending-source", spark)
+    dates = affected_dates(published, source)
+    # Only the affected date partitions are read and merged.
+    target = _in_dates(published, dates).drop(DATE)
+    incoming = _in_dates(source, dates, F.col("obs_time").cast("date"))
     merged_path = f"{gold_path}.pending-silver"
     merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), merged_path, spark)
     regold_path = f"{gold_path}.pending-gold"
     regold = materialize(daily_rollup(merged), regold_path, spark)
 
-    would_be = gold.join(dates, DATE, "left_anti").unionByName(regold.select(*gold.columns))
+    would_be = gold.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull()).unionByName(regold.select(*gold.columns))
     report = _saved(quality.gold_checks(would_be), f"{gold_path}_gates")
     if enforce:
         quality.enforce(report)
@@ -150,16 +161,18 @@ def merge_and_gate(
     to ``scratch_path`` first; nothing is published here.
     """
     published = read_silver(spark, published_path)
-    source = source.select(*SILVER.fieldNames())
-    dates = affected_keys(published, source).select(F.col("obs_time").cast("date").alias(DATE)).distinct()
-    target = published.join(dates, DATE, "left_semi").drop(DATE)
-    incoming = _with_date(source).join(dates, DATE, "left_semi").drop(DATE)
+    source = materialize(source.select(*SILVER.fieldNames()), f"{scratch_path}.source", spark)
+    dates = affected_dates(published, source)
+    target = _in_dates(published, dates).drop(DATE)
+    incoming = _in_dates(source, dates, F.col("obs_time").cast("date"))
     merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), scratch_path, spark)
-    untouched = published.join(dates, DATE, "left_anti")
+    untouched = published.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull())
     would_be = untouched.unionByName(merged.select(*untouched.columns))
     return would_be, quality.silver_checks(would_be.drop(DATE))
 
 
 def publish_silver(spark: SparkSession, published_path: str, scratch_path: str) -> None:
     """Overwrite the affected dates of the published silver with the scratch rows."""
-    write_partitioned(spark.read.parquet(scratch_path), published_path, dates_only=True)
+    pending = spark.read.parquet(scratch_path)
+    if not pending.isEmpty():
+        write_partitioned(pending, published_path, dates_only=True)

@@ -50,27 +50,36 @@ def merge_batch(
     newest = newest_per_key(batch.select(*STATE_COLUMNS), KEYS, "ingested_at", ["payload"]).withColumn(
         DATE, F.col("obs_time").cast("date")
     )
-    newest = _stage(newest, f"{state_path}.pending/{batch_id}/incoming")
-    if newest.isEmpty():
-        return
-    dates = newest.select(DATE).distinct()
-    if path_exists(spark, state_path):
-        current = spark.read.parquet(state_path).join(dates, DATE, "left_semi").select(*STATE_COLUMNS, DATE)
-        merged_in = current.unionByName(newest)
-    else:
-        merged_in = newest
-    merged = newest_per_key(merged_in, KEYS, "ingested_at", ["payload"])
-    merged = _stage(merged, f"{state_path}.pending/{batch_id}/merged")
-    _overwrite_dates(merged, state_path)
-    if gold_path is None:
-        return
-    touched = newest.select("city", DATE).distinct()
-    readings = with_metrics(merged.join(touched, ["city", DATE], "left_semi"))
-    regold = daily_rollup(readings)
-    if path_exists(spark, gold_path):
-        kept = spark.read.parquet(gold_path).join(dates, DATE, "left_semi").join(touched, ["city", DATE], "left_anti")
-        regold = kept.select(*GOLD.fieldNames()).unionByName(regold)
-    _overwrite_dates(_stage(regold, f"{state_path}.pending/{batch_id}/gold"), gold_path)
+    newest = newest.persist()
+    try:
+        # The touched dates are calendar days: few, and bounded by the span of the
+        # data, so they come back as values and prune partitions as literals.
+        dates = sorted(r[0] for r in newest.select(DATE).distinct().collect() if r[0] is not None)
+        if not dates:
+            return
+        if path_exists(spark, state_path):
+            current = spark.read.parquet(state_path).filter(F.col(DATE).isin(dates)).select(*STATE_COLUMNS, DATE)
+            merged_in = current.unionByName(newest)
+        else:
+            merged_in = newest
+        merged = newest_per_key(merged_in, KEYS, "ingested_at", ["payload"])
+        merged = _stage(merged, f"{state_path}.pending/{batch_id}/merged")
+        _overwrite_dates(merged, state_path)
+        if gold_path is None:
+            return
+        touched = newest.select("city", DATE).distinct()
+        readings = with_metrics(merged.join(touched, ["city", DATE], "left_semi"))
+        regold = daily_rollup(readings)
+        if path_exists(spark, gold_path):
+            kept = (
+                spark.read.parquet(gold_path)
+                .filter(F.col(DATE).isin(dates))
+                .join(touched, ["city", DATE], "left_anti")
+            )
+            regold = kept.select(*GOLD.fieldNames()).unionByName(regold)
+        _overwrite_dates(_stage(regold, f"{state_path}.pending/{batch_id}/gold"), gold_path)
+    finally:
+        newest.unpersist()
 
 
 def stream_merge(
