@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vintage.functions.payload import with_metrics
 from vintage.schemas import SILVER_METRICS
@@ -95,17 +94,19 @@ def merge_batches_in_order(spark: SparkSession, base: str) -> DataFrame:
     result in one pass: the newest row of each key within each file; across files
     the greatest stamp wins and, since only a strictly newer stamp replaces, the
     earliest file among equal stamps keeps its row; that winner then merges into
-    silver once.
+    silver once.  Every step is an aggregate combined map-side or an equi-join,
+    so a hot key is never sorted in one task.
     """
     landed = read_table(spark, base, "landed_readings").select(
         "city", "obs_time", "payload", "ingested_at", "landing_file"
     )
     per_file = newest_per_key(landed, ["city", "obs_time", "landing_file"], "ingested_at", ["payload"])
-    w = Window.partitionBy("city", "obs_time").orderBy(F.col("ingested_at").desc(), F.col("landing_file").asc())
-    winners = per_file.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    source = with_metrics(winners.select("city", "obs_time", "payload", "ingested_at")).select(
-        "city", "obs_time", *SILVER_METRICS, "ingested_at"
+    newest_at = per_file.groupBy("city", "obs_time").agg(F.max("ingested_at").alias("ingested_at"))
+    at_newest = per_file.join(newest_at, ["city", "obs_time", "ingested_at"])
+    winners = at_newest.groupBy("city", "obs_time", "ingested_at").agg(
+        F.min(F.struct("landing_file", "payload")).getField("payload").alias("payload")
     )
+    source = with_metrics(winners).select("city", "obs_time", *SILVER_METRICS, "ingested_at")
     return merge_newer_op(read_table(spark, base, "silver_readings"), source, KEYS, "ingested_at")
 
 

@@ -1,13 +1,19 @@
-"""Replaying a sequence of upserts per key in one pass.
+"""Replaying a sequence of upserts per key without a per-key window.
 
 Applying versions one after another, where a version replaces the values and
 moves the change stamp only if some value differs, ends with
 * the values (and any carried columns) of the last version, and
 * the stamp of the first version in the final unbroken run of versions whose
   values equal the final ones (NULL-safely, NaN equal to NaN).
-That is a gaps-and-islands question, answered with window functions over each
-key's versions in order, so a replay of any length is one shuffle, not one job
-per step.
+
+Both are found with aggregates and equi-joins on the key, never by sorting one
+key's versions in one task:
+1. the last version per key (arg-max over the order, combined map-side);
+2. the last position whose values differ from the final ones;
+3. the first version after that position, which holds the stamp.
+A key that holds a third of all versions therefore costs partial aggregates
+on every map task; the joins back to its single final row are equi-joins that
+adaptive execution splits when one key is skewed.
 """
 
 from __future__ import annotations
@@ -16,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def replay_upserts(
@@ -31,20 +36,19 @@ def replay_upserts(
 
     Returns ``keys``, ``values``, ``carry`` (taken from the last version) and
     ``stamp`` (from the first version of the final run of equal values).
+    ``order`` must be unique within a key.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    final = [F.last(F.col(v)).over(whole) for v in values]
+    keys, values, carry = list(keys), list(values), list(carry)
+    pos = F.struct(*[F.col(c) for c in order])
+    v = versions.select(*keys, pos.alias("_pos"), *values, *carry, stamp)
+    last = v.groupBy(*keys).agg(F.max_by(F.struct(*values, *carry), F.col("_pos")).alias("_final"))
     same = F.lit(True)
-    for v, f in zip(values, final):
-        same = same & F.col(v).eqNullSafe(f)
-    seq = versions.withColumn("_idx", F.row_number().over(w)).withColumn("_same", same)
-    seq = seq.withColumn(
-        "_last_diff", F.coalesce(F.max(F.when(~F.col("_same"), F.col("_idx"))).over(whole), F.lit(0))
-    )
-    last = F.struct(*[F.col(c) for c in [*values, *carry]])
-    out = seq.groupBy(*keys).agg(
-        F.max_by(last, F.col("_idx")).alias("_final"),
-        F.min_by(F.col(stamp), F.when(F.col("_idx") > F.col("_last_diff"), F.col("_idx"))).alias(stamp),
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_final.{c}"))
+    with_final = v.join(last, keys)
+    last_diff = with_final.groupBy(*keys).agg(F.max(F.when(~same, F.col("_pos"))).alias("_last_diff"))
+    run = v.join(last_diff, keys).filter(F.col("_last_diff").isNull() | (F.col("_pos") > F.col("_last_diff")))
+    start = run.groupBy(*keys).agg(F.min_by(F.col(stamp), F.col("_pos")).alias(stamp))
+    return last.join(start, keys).select(
+        *keys, *[F.col(f"_final.{c}").alias(c) for c in values + carry], stamp
     )
-    return out.select(*keys, *[F.col(f"_final.{c}").alias(c) for c in [*values, *carry]], stamp)
