@@ -48,6 +48,7 @@ PAIRS = [
     (serving.serving_extract, serving.SERVING_EXTRACT_SQL),
     (serving.serving_orphans, serving.SERVING_ORPHANS_SQL),
     (serving.publish_serving, serving.PUBLISH_SERVING_SQL),
+    (serving.publish_preview, serving.PUBLISH_PREVIEW_SQL),
     (serving.run_report, serving.RUN_REPORT_SQL),
 ]
 

@@ -20,7 +20,7 @@ from vintage.operators.history import replay_upserts
 from vintage.operators.merge import upsert_changed
 from vintage.operators.quality import write_constraint_violation
 from vintage.schemas import PAYLOAD_KEYS, SILVER_METRICS
-from vintage.sources.tables import new_work_dir, read_table
+from vintage.sources.tables import materialize, new_work_dir, read_table
 
 KEYS = ["city", "obs_time"]
 RUN_DAY = "2025-02-10"
@@ -116,9 +116,12 @@ def responses_to_version_log(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_replay_history(spark: SparkSession, base: str) -> DataFrame:
     """Staging rebuilt from every successful response applied in request order."""
-    rows = _successful_rows(spark, base)
+    rows = materialize(
+        _successful_rows(spark, base).withColumn("ingested_at", F.col("requested_at")),
+        f"{new_work_dir(spark, 'replay')}/versions",
+    )
     final = replay_upserts(
-        rows.withColumn("ingested_at", F.col("requested_at")),
+        rows,
         KEYS,
         ["requested_at", "response_id"],
         list(PAYLOAD_KEYS),
@@ -130,17 +133,25 @@ def staging_replay_history(spark: SparkSession, base: str) -> DataFrame:
 def extract_and_stage(spark: SparkSession, base: str, run_day: str = RUN_DAY) -> DataFrame:
     """One daily fetch: responses requested on ``run_day`` turned into hourly
     readings and upserted into staging in request order.  A failed response
-    contributes nothing.  Returns every staging row after the run."""
-    from vintage.plans.stage import stage_responses
+    contributes nothing.  Staging is written as a new snapshot and a
+    per-station report beside it; the failures are reported rather than
+    raised, since some station fails on most days.  Returns every staging row
+    after the run."""
+    from vintage.plans.stage import extract_and_stage as run
 
-    staged = read_table(spark, base, "staged_readings")
+    root = new_work_dir(spark, "fetch-run")
     day = read_table(spark, base, "api_responses").filter(
         F.col("requested_at").cast("date") == F.lit(run_day).cast("date")
     )
-    decoded = kept_responses(spark, base, day)
-    stations = extract.station_failure(read_table(spark, base, "locations"), decoded)
-    rows = extract.unzip_series(stations, failed=F.col("station_failed"))
-    return stage_responses(staged, rows)
+    return run(
+        spark,
+        kept_responses(spark, base, day),
+        read_table(spark, base, "locations"),
+        read_table(spark, base, "staged_readings"),
+        f"{root}/staged_readings",
+        f"{root}/fetch_report",
+        raise_on_failure=False,
+    )
 
 
 def staging_upsert(spark: SparkSession, base: str, run_ts: str = STAGING_RUN_TS) -> DataFrame:

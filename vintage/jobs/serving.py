@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintage.jobs import sqlparts as q
 from vintage.operators.rollup import daily_rollup
 from vintage.plans import publish
+from vintage.schemas import GOLD_VALUES
 from vintage.sources import snapshots
 from vintage.sources.tables import new_work_dir, read_table
 
@@ -82,6 +83,47 @@ SELECT city, obs_date, readings, loaded_at FROM daily_serving d WHERE NOT EXISTS
 """
 
 
+def publish_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of the serving upsert: per city-day of gold or serving, whether
+    publishing would insert it, update it (and how many of its seven values
+    change), leave it the same, or keep a serving row that gold no longer has."""
+    gold = publish.conform(_gold(spark, base))
+    serving = read_table(spark, base, "daily_serving")
+    values = [*GOLD_VALUES, "readings"]
+    g = gold.select("city", "obs_date", F.struct(*values).alias("_g"))
+    s = serving.select("city", "obs_date", F.struct(*values).alias("_s"))
+    j = g.join(s, ["city", "obs_date"], "full")
+    changed = sum(
+        (~F.col(f"_g.{c}").eqNullSafe(F.col(f"_s.{c}"))).cast("int") for c in values
+    )
+    change = (
+        F.when(F.col("_s").isNull(), F.lit("insert"))
+        .when(F.col("_g").isNull(), F.lit("serving only"))
+        .when(changed > 0, F.lit("update"))
+        .otherwise(F.lit("same"))
+    )
+    return j.select(
+        "city", "obs_date", change.alias("change"),
+        F.when(F.col("_g").isNotNull() & F.col("_s").isNotNull(), changed).otherwise(F.lit(0)).cast("int").alias("changed_values"),
+    )
+
+
+PUBLISH_PREVIEW_SQL = f"""
+WITH g AS ({_GOLD_SQL}), t AS (SELECT * FROM daily_serving),
+j AS (SELECT coalesce(g.city, t.city) AS city, coalesce(g.obs_date, t.obs_date) AS obs_date,
+  g.city IS NOT NULL AS in_g, t.city IS NOT NULL AS in_t,
+  CAST(g.avg_temp_c IS DISTINCT FROM t.avg_temp_c AS INT) + CAST(g.min_temp_c IS DISTINCT FROM t.min_temp_c AS INT)
+  + CAST(g.max_temp_c IS DISTINCT FROM t.max_temp_c AS INT) + CAST(g.avg_humidity_pct IS DISTINCT FROM t.avg_humidity_pct AS INT)
+  + CAST(g.total_precip_mm IS DISTINCT FROM t.total_precip_mm AS INT) + CAST(g.avg_wind_kmh IS DISTINCT FROM t.avg_wind_kmh AS INT)
+  + CAST(CAST(g.readings AS INTEGER) IS DISTINCT FROM t.readings AS INT) AS n
+  FROM g FULL OUTER JOIN t ON g.city = t.city AND g.obs_date = t.obs_date)
+SELECT city, obs_date,
+  CASE WHEN NOT in_t THEN 'insert' WHEN NOT in_g THEN 'serving only' WHEN n > 0 THEN 'update' ELSE 'same' END AS change,
+  CASE WHEN in_g AND in_t THEN n ELSE 0 END AS changed_values
+FROM j
+"""
+
+
 def publish_serving(spark: SparkSession, base: str) -> DataFrame:
     """Publish gold into a serving table that starts as ``daily_serving``; one
     commit; returns the serving table after the run."""

@@ -29,6 +29,11 @@ def rollup_aggregates(
     ]
 
 
+def report_order(gold: DataFrame) -> DataFrame:
+    """Gold in report order: by city, then date."""
+    return gold.orderBy("city", "obs_date")
+
+
 def daily_rollup(silver: DataFrame, time_col: str = "obs_time") -> DataFrame:
     """Gold rows from silver readings.
 

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.jobs.fetch import kept_responses
-from vintage.operators import extract
 from vintage.operators.dedup import latest_readings
 from vintage.plans import export, publish, refresh
-from vintage.plans.stage import stage_responses
-from vintage.schemas import LANDING, SILVER, STAGING
+from vintage.plans.stage import extract_and_stage
+from vintage.schemas import LANDING, SILVER
 from vintage.sources import snapshots
 from vintage.sources.tables import new_work_dir, read_table
 from vintage.streaming.ingest import ingest_files
@@ -36,13 +35,12 @@ def daily_run(spark: SparkSession, base: str, run_day: str | None = None) -> Dat
     run_ts = today.agg(F.max("requested_at")).first()[0]
 
     # 1. Fetch and stage: failed responses contribute nothing; other stations are kept.
-    stations = extract.station_failure(read_table(spark, base, "locations"), extract.response_outcomes(today))
-    rows = extract.unzip_series(stations, failed=F.col("station_failed"))
     staging_root = f"{root}/staged_readings"
-    staged = snapshots.commit(
-        stage_responses(read_table(spark, base, "staged_readings"), rows).select(*STAGING.fieldNames()), staging_root
+    staged = extract_and_stage(
+        spark, today, read_table(spark, base, "locations"), read_table(spark, base, "staged_readings"),
+        staging_root, f"{root}/fetch_report", raise_on_failure=False,
     )
-    failures = stations.filter(F.col("failed") | F.col("station_failed")).count()
+    failures = spark.read.parquet(f"{root}/fetch_report").filter("failed").count()
 
     # 2. Export past the mark, then advance it.
     cursor_root = f"{root}/etl_watermark"

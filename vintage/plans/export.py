@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BinaryType
+
 from vintage.functions.timeparse import batch_label, ntz, utc_now
 from vintage.schemas import CURSOR, LANDING
 from vintage.sources import snapshots
@@ -36,15 +38,23 @@ def marks(cursor: DataFrame, pipelines: Sequence[str], default: dt.datetime = DE
 
 
 def read_mark(cursor: DataFrame, pipeline: str, default: dt.datetime = DEFAULT_MARK) -> dt.datetime:
-    """The mark of one pipeline as a value (only this value reaches the driver)."""
+    """The mark of one pipeline as a value (only this value reaches the Spark driver)."""
     row = cursor.filter(F.col("pipeline_name") == F.lit(pipeline)).agg(F.max("last_loaded_at")).first()
     return row[0] if row and row[0] is not None else default
 
 
+def payload_text(df: DataFrame, col: str = "payload") -> DataFrame:
+    """A payload read as bytes (as some database drivers return JSON columns)
+    decoded as UTF-8; text passes through."""
+    if isinstance(df.schema[col].dataType, BinaryType):
+        return df.withColumn(col, F.decode(F.col(col), "UTF-8"))
+    return df
+
+
 def changes_since(staged: DataFrame, mark: dt.datetime) -> DataFrame:
     """Rows stamped strictly after ``mark``; the mark is a literal, so the filter
     reaches the Parquet scan (row-group skipping on ``ingested_at``)."""
-    return staged.filter(F.col(STAMP) > ntz(mark)).select(*LANDING.fieldNames())
+    return payload_text(staged.filter(F.col(STAMP) > ntz(mark))).select(*LANDING.fieldNames())
 
 
 def advance(cursor: DataFrame, pipeline: str, batch: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def register_tables(spark: SparkSession, base: str, names) -> None:
+    """Expose tables under ``base`` to SQL as temporary views named after them."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,6 +81,7 @@ __all__ = [
     "table_path",
     "read_table",
     "read_or_empty",
+    "register_tables",
     "path_exists",
     "work_root",
     "new_work_dir",
