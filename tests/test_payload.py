@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from vintage.functions.payload import encode_payload, parse_payload, with_metrics
-from vintage.operators.audit import payload_class
+from vintage.operators.audit import with_payload_class
 from vintage.schemas import PAYLOAD_KEYS
 
 
@@ -70,5 +70,5 @@ def test_payload_classes(spark):
         full: "ok",
     }
     df = spark.createDataFrame([(k,) for k in cases], "p string")
-    got = {r["p"]: r["c"] for r in df.select("p", payload_class(F.col("p")).alias("c")).collect()}
+    got = {r["p"]: r["c"] for r in with_payload_class(df, "p", "c").collect()}
     assert got == cases

@@ -84,7 +84,7 @@ FROM landed_readings GROUP BY city
 
 def payload_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Rows and distinct readings per payload anomaly class."""
-    landed = _landed(spark, base).withColumn("anomaly", audit.payload_class(F.col("payload")))
+    landed = audit.with_payload_class(_landed(spark, base).select("city", "obs_time", "payload"))
     per_reading = landed.groupBy("anomaly", "city", "obs_time").agg(F.count(F.lit(1)).alias("_n"))
     return per_reading.groupBy("anomaly").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("readings"))
 

@@ -96,10 +96,10 @@ def _numeric_type(t: Column) -> Column:
     return t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
 
 
-def payload_class(payload: Column) -> Column:
-    """The first anomaly of a payload: 'invalid json', 'not an object', 'missing
-    key', 'not a number', 'extra key', else 'ok'.  Keys compare case-sensitively."""
-    parsed = F.try_parse_json(payload)
+def payload_class(parsed: Column) -> Column:
+    """The first anomaly of a payload, given as parsed JSON (a VARIANT, NULL when
+    the text is not JSON): 'invalid json', 'not an object', 'missing key', 'not
+    a number', 'extra key', else 'ok'.  Keys compare case-sensitively."""
     members = F.try_variant_get(parsed, "$", "map<string,variant>")
     keys = F.map_keys(members)
     expected = F.array(*[F.lit(k) for k in PAYLOAD_KEYS])
@@ -119,6 +119,14 @@ def payload_class(payload: Column) -> Column:
     )
 
 
+def with_payload_class(df: DataFrame, payload: str = "payload", name: str = "anomaly") -> DataFrame:
+    """``df`` plus the payload's anomaly class.  The text is parsed once into a
+    column and classified in the next projection, so the parse is not repeated
+    for every check."""
+    parsed = df.withColumn("_parsed_json", F.try_parse_json(F.col(payload)))
+    return parsed.select(*[F.col(c) for c in df.columns], payload_class(F.col("_parsed_json")).alias(name))
+
+
 def revision_summary(landed: DataFrame) -> DataFrame:
     """Per reading: distinct versions, first and last stamp, hours from the hour
     to the last stamp, and whether the parsed temperature was ever revised
