@@ -40,8 +40,9 @@ BUILD_REQUESTS_SQL = (
 
 
 def parse_responses(spark: SparkSession, base: str) -> DataFrame:
-    """Every response decoded into its hourly arrays, marked usable or failed."""
-    return extract.decode_responses(read_table(spark, base, "api_responses"))
+    """Every response decoded into its hourly arrays, marked usable or failed,
+    and kept once (written) before anything splits good from failed."""
+    return kept_responses(spark, base)
 
 
 def kept_responses(spark: SparkSession, base: str, responses: DataFrame | None = None) -> DataFrame:
@@ -51,9 +52,12 @@ def kept_responses(spark: SparkSession, base: str, responses: DataFrame | None =
 
 
 def unzip_series(spark: SparkSession, base: str) -> DataFrame:
-    """One reading per kept hour of every usable, well-formed response."""
-    rows = extract.unzip_series(kept_responses(spark, base))
-    return rows.select("response_id", "city", "obs_time", *PAYLOAD_KEYS)
+    """One reading per kept hour of every usable, well-formed response.  The rows
+    are written with their four-key payload (NULL values written as null) and
+    returned with the four values."""
+    rows = extract.with_payload(extract.unzip_series(kept_responses(spark, base)))
+    written = materialize(rows, f"{new_work_dir(spark, 'unzipped')}/readings")
+    return written.select("response_id", "city", "obs_time", *PAYLOAD_KEYS)
 
 
 def _status(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from vintage.operators import quality
 from vintage.operators.dedup import latest_readings, newest_per_key, parse_versions
 from vintage.operators.merge import merge_newer as merge_newer_op
 from vintage.operators.merge import merge_outcomes
-from vintage.sources.tables import read_table
+from vintage.sources.tables import new_work_dir, read_table
 
 KEYS = ["city", "obs_time"]
 AS_OF = "2025-02-15 00:00:00"
@@ -140,10 +140,16 @@ SELECT 'write_constraints', count(*) FILTER (WHERE city IS NULL OR obs_time IS N
 
 
 def staging_write_constraints(spark: SparkSession, base: str) -> DataFrame:
-    """Landed rows the staging table would reject, with the first reason."""
+    """Landed rows the staging table would reject, with the first reason.  They
+    are kept in their own quarantine table; the passing rows are written as the
+    rows that continue to the upsert.  Returns the quarantine table."""
+    from vintage.plans.refresh import split_by_reason
+
     landed = read_table(spark, base, "landed_readings")
     reason = quality.write_constraint_violation(F.col("city"), F.col("obs_time"), F.col("payload"))
-    return landed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    root = new_work_dir(spark, "staging-constraints")
+    _, rejected = split_by_reason(landed.withColumn("reason", reason), f"{root}/passing", f"{root}/quarantine")
+    return rejected
 
 
 STAGING_WRITE_CONSTRAINTS_SQL = """
@@ -157,8 +163,12 @@ SELECT * FROM (SELECT city, obs_time, payload, ingested_at, landing_file,
 def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
     """Newest readings split into clean and quarantined, with the first rule broken."""
     from vintage.operators.anomalies import quarantine
+    from vintage.plans.refresh import split_by_reason
 
-    return quarantine(latest_readings(read_table(spark, base, "landed_readings")))
+    classified = quarantine(latest_readings(read_table(spark, base, "landed_readings")))
+    root = new_work_dir(spark, "quarantine")
+    clean, held = split_by_reason(classified, f"{root}/clean", f"{root}/quarantined")
+    return clean.unionByName(held)
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""

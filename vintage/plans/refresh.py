@@ -69,6 +69,17 @@ def _saved(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path)
 
 
+def split_by_reason(rows: DataFrame, clean_path: str, held_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows without a ``reason`` to ``clean_path`` (they continue to the
+    next step) and rows with one to ``held_path`` (kept with their reason), in
+    one pass over the input; returns both tables read back."""
+    spark = rows.sparkSession
+    both = materialize(rows.withColumn("_held", F.col("reason").isNotNull()), f"{held_path}.split", spark)
+    clean = materialize(both.filter(~F.col("_held")).drop("_held"), clean_path, spark)
+    held = materialize(both.filter(F.col("_held")).drop("_held"), held_path, spark)
+    return clean, held
+
+
 def affected_keys(silver: DataFrame, source: DataFrame) -> DataFrame:
     """Source keys the merge will change: no silver row with that key, or one
     whose stamp is non-NULL and strictly older.  One row per key."""
