@@ -158,24 +158,44 @@ def revision_summary(landed: DataFrame) -> DataFrame:
 
 def revision_deltas(landed: DataFrame) -> DataFrame:
     """For every version with a predecessor (by stamp, then payload text), the
-    temperature change from the predecessor."""
-    versions = landed.select("city", "obs_time", "ingested_at", "payload").distinct()
+    temperature change from the predecessor.
+
+    A reading's versions are split by arrival hour, so a reading with a huge
+    number of versions spreads over many tasks: the predecessor is found within
+    the hour by a window, and for an hour's first version it is the last version
+    of the reading's previous non-empty hour, found from one summary row per
+    reading and hour.
+    """
+    keys = ["city", "obs_time"]
+    versions = landed.select(*keys, "ingested_at", "payload").distinct()
     t = parse_payload(F.col("payload")).getField("temperature_2m")
-    w = Window.partitionBy("city", "obs_time").orderBy("ingested_at", "payload")
-    return (
-        versions.withColumn("_t", t)
-        .withColumn("prev_ingested_at", F.lag("ingested_at").over(w))
-        .withColumn("_prev_t", F.lag("_t").over(w))
-        .withColumn("_has_prev", F.lag(F.lit(True)).over(w))
-        .filter(F.col("_has_prev"))
-        .select(
-            "city",
-            "obs_time",
-            "ingested_at",
-            "prev_ingested_at",
-            "payload",
-            (F.col("_t") - F.col("_prev_t")).alias("temp_delta"),
-        )
+    hour = F.col("ingested_at") - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.minute("ingested_at"), F.date_part(F.lit("SECOND"), F.col("ingested_at"))
+    )
+    v = versions.withColumn("_t", t).withColumn("_bucket", hour)
+    within = Window.partitionBy(*keys, "_bucket").orderBy("ingested_at", "payload")
+    v = (
+        v.withColumn("prev_ingested_at", F.lag("ingested_at").over(within))
+        .withColumn("_prev_t", F.lag("_t").over(within))
+        .withColumn("_first", F.row_number().over(within) == 1)
+    )
+    last = v.groupBy(*keys, "_bucket").agg(F.max(F.struct("ingested_at", "payload", "_t")).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.withColumn("_before", F.lag("_last").over(across)).select(*keys, "_bucket", "_before")
+    firsts = v.filter("_first").join(carried, [*keys, "_bucket"], "left").select(
+        *keys,
+        "ingested_at",
+        "payload",
+        F.col("_before.ingested_at").alias("prev_ingested_at"),
+        (F.col("_t") - F.col("_before._t")).alias("temp_delta"),
+        F.col("_before").isNotNull().alias("_has_prev"),
+    )
+    rest = v.filter(~F.col("_first")).select(
+        *keys, "ingested_at", "payload", "prev_ingested_at", (F.col("_t") - F.col("_prev_t")).alias("temp_delta"),
+        F.lit(True).alias("_has_prev"),
+    )
+    return firsts.unionByName(rest).filter("_has_prev").select(
+        *keys, "ingested_at", "prev_ingested_at", "payload", "temp_delta"
     )
 
 
