@@ -49,6 +49,8 @@ PAIRS = [
     (serving.serving_orphans, serving.SERVING_ORPHANS_SQL),
     (serving.publish_serving, serving.PUBLISH_SERVING_SQL),
     (serving.publish_preview, serving.PUBLISH_PREVIEW_SQL),
+    (serving.serving_staleness, serving.SERVING_STALENESS_SQL),
+    (landing.feed_health, landing.FEED_HEALTH_SQL),
     (serving.run_report, serving.RUN_REPORT_SQL),
 ]
 

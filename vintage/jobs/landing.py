@@ -208,3 +208,46 @@ SELECT * FROM (
   FROM staged_readings s LEFT JOIN l ON s.city = l.city AND s.obs_time = l.obs_time)
 WHERE status IS NOT NULL
 """
+
+
+def feed_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing feed: files, rows, rows that repeat an earlier copy, rows off
+    the whole hour or stamped before their hour, and the share of rows a strict
+    high-water-mark export would have missed."""
+    landed = _landed(spark, base).withColumn("_feed", audit.feed(F.col("landing_file")))
+    cols = ["city", "obs_time", "payload", "ingested_at"]
+    copies = landed.groupBy("_feed", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = copies.groupBy("_feed").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
+    problems = anomalies.off_grid(_landed(spark, base)).groupBy(
+        audit.feed(F.col("landing_file")).alias("_feed")
+    ).agg(F.count(F.lit(1)).alias("off_grid_rows"))
+    risky = audit.cursor_skip_risk(_landed(spark, base)).groupBy(
+        audit.feed(F.col("landing_file")).alias("_feed")
+    ).agg(F.count(F.lit(1)).alias("_risky"))
+    per_file = landed.groupBy("_feed", "landing_file").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = per_file.groupBy("_feed").agg(F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"))
+    out = totals.join(repeats, "_feed", "left").join(problems, "_feed", "left").join(risky, "_feed", "left")
+    return out.select(
+        F.col("_feed").alias("feed"),
+        "files",
+        "rows",
+        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
+        F.coalesce("off_grid_rows", F.lit(0)).cast("bigint").alias("off_grid_rows"),
+        (F.coalesce("_risky", F.lit(0)) / F.col("rows")).cast("double").alias("skip_risk_share"),
+    )
+
+
+FEED_HEALTH_SQL = r"""
+WITH l AS (SELECT *, regexp_extract(landing_file, '^(.*)/batch_[^/]*$', 1) AS feed,
+             regexp_extract(landing_file, 'batch_(.*)\.parquet$', 1) AS label FROM landed_readings),
+f AS (SELECT feed, landing_file, label, max(ingested_at) AS mx, count(*) AS n FROM l GROUP BY ALL),
+p AS (SELECT a.landing_file, (SELECT max(b.mx) FROM f b WHERE b.feed = a.feed
+    AND (b.label < a.label OR (b.label = a.label AND b.landing_file < a.landing_file))) AS prior_max FROM f a),
+risky AS (SELECT l.feed, count(*) AS n FROM l JOIN p USING (landing_file) WHERE l.ingested_at <= p.prior_max GROUP BY 1),
+rep AS (SELECT feed, sum(c - 1) AS n FROM (SELECT feed, city, obs_time, payload, ingested_at, count(*) AS c FROM l GROUP BY ALL) GROUP BY 1),
+og AS (SELECT feed, count(*) AS n FROM l WHERE date_trunc('hour', obs_time) <> obs_time OR obs_time > ingested_at GROUP BY 1),
+t AS (SELECT feed, count(*) AS files, sum(n) AS rows FROM f GROUP BY 1)
+SELECT t.feed, t.files, t.rows, coalesce(rep.n, 0) AS repeated_rows, coalesce(og.n, 0) AS off_grid_rows,
+  coalesce(risky.n, 0) / t.rows AS skip_risk_share
+FROM t LEFT JOIN rep USING (feed) LEFT JOIN og USING (feed) LEFT JOIN risky USING (feed)
+"""

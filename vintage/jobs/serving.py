@@ -161,3 +161,32 @@ SELECT 'bronze', count(*) FROM landed_readings UNION ALL
 SELECT 'silver', count(*) FROM silver_readings UNION ALL
 SELECT 'serving', count(*) FROM daily_serving
 """
+
+
+def serving_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Serving city-days that newer landed versions have overtaken: per serving
+    row, the newest arrival stamp among the landed versions of that city-day,
+    and whether it is later than the row's ``loaded_at`` (the day needs a
+    refresh and re-publish)."""
+    landed = read_table(spark, base, "landed_readings")
+    newest = landed.groupBy("city", F.col("obs_time").cast("date").alias("obs_date")).agg(
+        F.max("ingested_at").alias("newest_ingested_at")
+    )
+    serving = read_table(spark, base, "daily_serving").select("city", "obs_date", "loaded_at")
+    j = serving.join(newest, ["city", "obs_date"], "left")
+    return j.select(
+        "city",
+        "obs_date",
+        "loaded_at",
+        "newest_ingested_at",
+        F.coalesce(F.col("newest_ingested_at") > F.col("loaded_at"), F.lit(False)).alias("stale"),
+    )
+
+
+SERVING_STALENESS_SQL = """
+WITH n AS (SELECT city, CAST(obs_time AS DATE) AS obs_date, max(ingested_at) AS newest_ingested_at
+           FROM landed_readings GROUP BY 1, 2)
+SELECT s.city, s.obs_date, s.loaded_at, n.newest_ingested_at,
+  coalesce(n.newest_ingested_at > s.loaded_at, false) AS stale
+FROM daily_serving s LEFT JOIN n ON s.city = n.city AND s.obs_date = n.obs_date
+"""
