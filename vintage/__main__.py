@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name, fn in sorted(job_table().items()):
-            print(f"{name}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
+            summary = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
+            print(f"{name}: {summary}")
         return 0
 
     from pyspark.sql import SparkSession
