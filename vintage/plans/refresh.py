@@ -21,7 +21,7 @@ from vintage.operators import quality
 from vintage.operators.merge import merge_newer
 from vintage.operators.rollup import daily_rollup
 from vintage.schemas import GOLD, SILVER
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 from vintage.sources.tables import materialize, read_or_empty
 
 KEYS = ["city", "obs_time"]
@@ -162,15 +162,66 @@ def incremental_gold(
     return spark.read.parquet(gold_path).select(*GOLD.fieldNames())
 
 
+STATS_COLUMNS = ["rows", "null_key", "null_temperature", "temperature_range", "dup_keys"]
+
+
+def date_stats(silver: DataFrame) -> DataFrame:
+    """Per date partition, the counts behind the silver gates: rows, NULL keys,
+    NULL temperatures, out-of-range temperatures, and repeated keys.  A key's
+    hour fixes its date, so repeated keys never span partitions and the
+    whole-table gates are sums of these rows."""
+    t = F.col("temperature_c")
+    rows = silver.groupBy(DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("city").isNull() | F.col("obs_time").isNull()).alias("null_key"),
+        F.count_if(t.isNull()).alias("null_temperature"),
+        F.count_if(quality.out_of_range(t)).alias("temperature_range"),
+    )
+    dups = (
+        silver.groupBy(DATE, "city", "obs_time")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(DATE)
+        .agg(F.count_if(F.col("_n") > 1).alias("dup_keys"))
+    )
+    return rows.join(dups, DATE, "full").select(DATE, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in STATS_COLUMNS])
+
+
+def report_from_stats(stats: DataFrame, max_null_share: float = 0.05) -> DataFrame:
+    """The silver gate report from per-date counts."""
+    sums = stats.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in STATS_COLUMNS]).withColumnRenamed("rows", "total")
+    checks = [
+        ("not_empty", "total", F.col("total") > 0),
+        ("unique_key", "dup_keys", F.col("dup_keys") == 0),
+        ("null_key", "null_key", F.col("null_key") == 0),
+        (
+            "null_temperature",
+            "null_temperature",
+            F.coalesce(F.try_divide(F.col("null_temperature"), F.col("total")) < max_null_share, F.lit(True)),
+        ),
+        ("temperature_range", "temperature_range", F.col("temperature_range") == 0),
+    ]
+    return quality._report(sums, checks)
+
+
+def stats_root(published_path: str) -> str:
+    return f"{published_path.rstrip('/')}_stats"
+
+
 def merge_and_gate(
     spark: SparkSession, published_path: str, source: DataFrame, scratch_path: str
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``source`` into the silver table at ``published_path`` (created empty
     when absent) as a would-be table, and gate the whole would-be table.
 
-    Returns ``(would_be, report)``.  The affected dates' merged rows are written
-    to ``scratch_path`` first; nothing is published here.
+    The affected dates' merged rows are written to ``scratch_path``, and the
+    per-date gate counts of the would-be table to ``<scratch_path>.stats``;
+    nothing is published here.  The counts of untouched dates come from the
+    statistics kept beside the published table (computed once when missing),
+    so only the affected dates are scanned.  Returns ``(would_be, report)``.
     """
+    from vintage.sources import snapshots
+    from vintage.sources.tables import path_exists
+
     published = read_silver(spark, published_path)
     source = materialize(source.select(*SILVER.fieldNames()), f"{scratch_path}.source", spark)
     dates = affected_dates(published, source)
@@ -179,11 +230,29 @@ def merge_and_gate(
     merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), scratch_path, spark)
     untouched = published.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull())
     would_be = untouched.unionByName(merged.select(*untouched.columns))
-    return would_be, quality.silver_checks(would_be.drop(DATE))
+
+    kept_root = stats_root(published_path)
+    if path_exists(spark, kept_root):
+        kept = snapshots.current(spark, kept_root, _STATS_SCHEMA)
+    else:
+        kept = date_stats(published)
+    kept = kept.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull())
+    stats = materialize(kept.unionByName(date_stats(merged)), f"{scratch_path}.stats", spark)
+    return would_be, report_from_stats(stats)
+
+
+_STATS_SCHEMA = StructType(
+    [StructField(DATE, DateType())] + [StructField(c, LongType()) for c in STATS_COLUMNS]
+)
 
 
 def publish_silver(spark: SparkSession, published_path: str, scratch_path: str) -> None:
-    """Overwrite the affected dates of the published silver with the scratch rows."""
+    """Overwrite the affected dates of the published silver with the scratch rows,
+    then record the would-be table's per-date gate counts as the published
+    table's statistics."""
+    from vintage.sources import snapshots
+
     pending = spark.read.parquet(scratch_path)
     if not pending.isEmpty():
         write_partitioned(pending, published_path, dates_only=True)
+    snapshots.commit(spark.read.parquet(f"{scratch_path}.stats"), stats_root(published_path))
