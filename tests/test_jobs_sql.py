@@ -25,6 +25,12 @@ PAIRS = [
     (landing.export_reconcile, landing.EXPORT_RECONCILE_SQL),
     (fetch.build_requests, fetch.BUILD_REQUESTS_SQL),
     (fetch.fetch_failure_report, fetch.FETCH_FAILURE_REPORT_SQL),
+    (fetch.parse_responses, fetch.PARSE_RESPONSES_SQL),
+    (fetch.unzip_series, fetch.UNZIP_SERIES_SQL),
+    (fetch.extract_status, fetch.EXTRACT_STATUS_SQL),
+    (fetch.staging_upsert, fetch.STAGING_UPSERT_SQL),
+    (landing.payload_anomalies, landing.PAYLOAD_ANOMALIES_SQL),
+    (silver.merge_batches_in_order, silver.MERGE_BATCHES_IN_ORDER_SQL),
     (silver.parse_payload, silver.PARSE_PAYLOAD_SQL),
     (silver.latest_per_key, silver.LATEST_PER_KEY_SQL),
     (silver.silver_as_of, silver.SILVER_AS_OF_SQL),

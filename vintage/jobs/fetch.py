@@ -51,6 +51,9 @@ def kept_responses(spark: SparkSession, base: str, responses: DataFrame | None =
     return extract.keep_responses(decoded, f"{new_work_dir(spark, 'responses')}/decoded")
 
 
+PARSE_RESPONSES_SQL = q.decoded_responses()
+
+
 def unzip_series(spark: SparkSession, base: str) -> DataFrame:
     """One reading per kept hour of every usable, well-formed response.  The rows
     are written with their four-key payload (NULL values written as null) and
@@ -60,6 +63,12 @@ def unzip_series(spark: SparkSession, base: str) -> DataFrame:
     return written.select("response_id", "city", "obs_time", *PAYLOAD_KEYS)
 
 
+UNZIP_SERIES_SQL = (
+    "SELECT response_id, city, obs_time, temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m "
+    f"FROM ({q.unzipped()})"
+)
+
+
 def _status(spark: SparkSession, base: str) -> DataFrame:
     decoded = extract.response_outcomes(kept_responses(spark, base))
     with_station = extract.station_failure(read_table(spark, base, "locations"), decoded)
@@ -77,6 +86,21 @@ def extract_status(spark: SparkSession, base: str) -> DataFrame:
     return status.join(days, "_day").select("response_id", "city", "requested_at", "failed", "rows", "any_failed")
 
 
+EXTRACT_STATUS_SQL = f"""
+WITH d AS ({q.decoded_responses()}),
+h AS (SELECT response_id, bool_or(bad) AS bad, count(*) FILTER (WHERE ts <= requested_at) AS kept
+      FROM ({q.exploded_hours()}) GROUP BY 1),
+s AS (SELECT d.response_id, d.city, d.requested_at,
+        NOT d.ok OR coalesce(h.bad, false) OR l.city IS NULL OR l.latitude IS NULL OR l.longitude IS NULL
+          OR length(d.city) > 64 AS failed,
+        coalesce(h.kept, 0) AS kept
+      FROM d LEFT JOIN h USING (response_id) LEFT JOIN locations l ON l.city = d.city)
+SELECT response_id, city, requested_at, failed, CASE WHEN failed THEN 0 ELSE kept END AS rows,
+  bool_or(failed) OVER (PARTITION BY CAST(requested_at AS DATE)) AS any_failed
+FROM s
+"""
+
+
 def fetch_failure_report(spark: SparkSession, base: str) -> DataFrame:
     """Per station and month, requests by outcome: ok, timeouts, HTTP errors and
     bad bodies (a 200 whose body is missing or not JSON)."""
@@ -134,6 +158,24 @@ def staging_replay_history(spark: SparkSession, base: str) -> DataFrame:
     return final.select("city", "obs_time", *PAYLOAD_KEYS, "ingested_at")
 
 
+STAGING_UPSERT_SQL = f"""
+WITH b AS (SELECT * FROM landed_readings WHERE landing_file = (SELECT max(landing_file) FROM landed_readings)
+             AND city IS NOT NULL AND obs_time IS NOT NULL AND length(city) <= 64),
+s AS (SELECT city, obs_time, payload, {q.metrics()} FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, obs_time ORDER BY ingested_at DESC, payload DESC) AS rn FROM b)
+      WHERE rn = 1),
+t AS (SELECT city, obs_time, payload, ingested_at, {q.metrics()} FROM staged_readings)
+SELECT coalesce(s.city, t.city) AS city, coalesce(s.obs_time, t.obs_time) AS obs_time,
+  CASE WHEN s.city IS NOT NULL THEN s.payload ELSE t.payload END AS payload,
+  CASE WHEN t.city IS NULL THEN TIMESTAMP '{STAGING_RUN_TS}'
+       WHEN s.city IS NULL THEN t.ingested_at
+       WHEN s.temperature_c IS NOT DISTINCT FROM t.temperature_c AND s.humidity_pct IS NOT DISTINCT FROM t.humidity_pct
+        AND s.precipitation_mm IS NOT DISTINCT FROM t.precipitation_mm AND s.wind_speed_kmh IS NOT DISTINCT FROM t.wind_speed_kmh
+       THEN t.ingested_at ELSE TIMESTAMP '{STAGING_RUN_TS}' END AS ingested_at
+FROM t FULL OUTER JOIN s ON s.city = t.city AND s.obs_time = t.obs_time
+"""
+
+
 def extract_and_stage(spark: SparkSession, base: str, run_day: str = RUN_DAY) -> DataFrame:
     """One daily fetch: responses requested on ``run_day`` turned into hourly
     readings and upserted into staging in request order.  A failed response

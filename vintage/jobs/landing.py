@@ -89,6 +89,19 @@ def payload_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return per_reading.groupBy("anomaly").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("readings"))
 
 
+_KEYS4 = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m")
+PAYLOAD_ANOMALIES_SQL = f"""
+WITH c AS (SELECT city, obs_time, CASE
+  WHEN payload IS NULL OR NOT json_valid(payload) THEN 'invalid json'
+  WHEN json_type(payload) <> 'OBJECT' THEN 'not an object'
+  WHEN NOT list_has_all(json_keys(payload), {list(_KEYS4)}) THEN 'missing key'
+  WHEN {' OR '.join(f"json_type(payload, '$.{k}') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')" for k in _KEYS4)} THEN 'not a number'
+  WHEN len(json_keys(payload)) > 4 THEN 'extra key'
+  ELSE 'ok' END AS anomaly FROM landed_readings)
+SELECT anomaly, count(*) AS rows, count(DISTINCT (city, obs_time)) AS readings FROM c GROUP BY anomaly
+"""
+
+
 def revision_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per reading: versions, first and last arrival, lag and temperature revision."""
     return audit.revision_summary(_landed(spark, base))

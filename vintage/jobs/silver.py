@@ -110,6 +110,14 @@ def merge_batches_in_order(spark: SparkSession, base: str) -> DataFrame:
     return merge_newer_op(read_table(spark, base, "silver_readings"), source, KEYS, "ingested_at")
 
 
+MERGE_BATCHES_IN_ORDER_SQL = q.merge_newer(f"""
+SELECT city, obs_time, {q.metrics()}, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, obs_time ORDER BY ingested_at DESC, landing_file) AS rk FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, obs_time, landing_file ORDER BY ingested_at DESC, payload DESC) AS rf
+    FROM landed_readings) WHERE rf = 1) WHERE rk = 1
+""")
+
+
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Reading keys occurring more than once in silver (NULLs group together)."""
     silver = read_table(spark, base, "silver_readings")

@@ -109,3 +109,41 @@ UNION ALL SELECT 'null_temperature', null_temperature, total,
   coalesce(null_temperature / nullif(total, 0) < 0.05, true) FROM c
 UNION ALL SELECT 'temperature_range', temperature_range, total, temperature_range = 0 FROM c
 """
+
+
+METRIC_KEYS = ("temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m")
+
+
+def decoded_responses(source: str = "api_responses") -> str:
+    """Responses with ``ok``, ``error``, the five hourly arrays and ``n_time``."""
+    arrays = ", ".join(
+        f"CASE WHEN ok THEN TRY_CAST(json_extract(hourly, '$.{k}') AS DOUBLE[]) END AS {k}" for k in METRIC_KEYS
+    )
+    return f"""
+SELECT response_id, city, requested_at, ok,
+  CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http ' || CAST(http_status AS VARCHAR)
+       WHEN NOT ok THEN 'bad body' END AS error,
+  CASE WHEN ok THEN TRY_CAST(json_extract(hourly, '$.time') AS VARCHAR[]) END AS time, {arrays},
+  CAST(len(CASE WHEN ok THEN TRY_CAST(json_extract(hourly, '$.time') AS VARCHAR[]) END) AS INTEGER) AS n_time
+FROM (SELECT *, coalesce(http_status = 200 AND json_type(hourly) = 'OBJECT', false) AS ok
+      FROM (SELECT *, json_extract(TRY_CAST(body AS JSON), '$.hourly') AS hourly FROM {source}))
+"""
+
+
+def exploded_hours(source: str = "api_responses") -> str:
+    """One row per time element of every usable response, with its parsed hour,
+    and per response ``bad``: a malformed time, or a kept hour beyond a metric
+    array."""
+    short = " OR ".join(f"i > coalesce(len({k}), 0)" for k in METRIC_KEYS)
+    return f"""
+WITH d AS ({decoded_responses(source)}),
+x AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                     THEN try_strptime(t, '%Y-%m-%dT%H:%M') END AS ts
+      FROM (SELECT d.*, unnest(time) AS t, generate_subscripts(time, 1) AS i FROM d WHERE ok))
+SELECT *, bool_or(ts IS NULL OR (ts <= requested_at AND ({short}))) OVER (PARTITION BY response_id) AS bad FROM x
+"""
+
+
+def unzipped(source: str = "api_responses") -> str:
+    values = ", ".join(f"{k}[i] AS {k}" for k in METRIC_KEYS)
+    return f"SELECT response_id, city, requested_at, ts AS obs_time, {values} FROM ({exploded_hours(source)}) WHERE NOT bad AND ts <= requested_at"
