@@ -29,6 +29,7 @@ PAIRS = [
     (fetch.unzip_series, fetch.UNZIP_SERIES_SQL),
     (fetch.extract_status, fetch.EXTRACT_STATUS_SQL),
     (fetch.staging_upsert, fetch.STAGING_UPSERT_SQL),
+    (fetch.staging_replay_history, fetch.STAGING_REPLAY_HISTORY_SQL),
     (landing.payload_anomalies, landing.PAYLOAD_ANOMALIES_SQL),
     (silver.merge_batches_in_order, silver.MERGE_BATCHES_IN_ORDER_SQL),
     (silver.parse_payload, silver.PARSE_PAYLOAD_SQL),

@@ -176,6 +176,26 @@ FROM t FULL OUTER JOIN s ON s.city = t.city AND s.obs_time = t.obs_time
 """
 
 
+_SAME = " AND ".join(f"{k} IS NOT DISTINCT FROM f_{k}" for k in q.METRIC_KEYS)
+_FINAL = ", ".join(f"last_value({k}) OVER w AS f_{k}" for k in q.METRIC_KEYS)
+
+# Sequential by construction: per reading, the versions in request order, the
+# last position whose values differ from the final ones, and the first request
+# after it.
+STAGING_REPLAY_HISTORY_SQL = f"""
+WITH u AS (
+  SELECT z.* FROM ({q.unzipped()}) z JOIN locations l ON l.city = z.city
+  WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND length(z.city) <= 64),
+o AS (SELECT *, row_number() OVER (PARTITION BY city, obs_time ORDER BY requested_at, response_id) AS idx, {_FINAL}
+      FROM u WINDOW w AS (PARTITION BY city, obs_time ORDER BY requested_at, response_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+d AS (SELECT *, max(CASE WHEN NOT ({_SAME}) THEN idx END) OVER (PARTITION BY city, obs_time) AS last_diff FROM o)
+SELECT city, obs_time, {", ".join(f"any_value(f_{k}) AS {k}" for k in q.METRIC_KEYS)},
+  min(requested_at) FILTER (WHERE idx > coalesce(last_diff, 0)) AS ingested_at
+FROM d GROUP BY city, obs_time
+"""
+
+
 def extract_and_stage(spark: SparkSession, base: str, run_day: str = RUN_DAY) -> DataFrame:
     """One daily fetch: responses requested on ``run_day`` turned into hourly
     readings and upserted into staging in request order.  A failed response
