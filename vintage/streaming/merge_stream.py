@@ -11,6 +11,8 @@ over those dates; other station-days in them are carried forward unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,19 @@ def _overwrite_dates(df: DataFrame, path: str) -> None:
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write rows to this batch's own scratch folder and read them back (a
-    retried batch rewrites its own folder)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write rows to a new scratch folder of this run and batch, and read them
+    back; a batch replayed after a restart writes under the new run's folder."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str, gold_path: str | None = None
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    state_path: str,
+    gold_path: str | None = None,
+    run: str = "run",
 ) -> None:
     """Merge one micro-batch into the state table (and refresh gold)."""
     newest = newest_per_key(batch.select(*STATE_COLUMNS), KEYS, "ingested_at", ["payload"]).withColumn(
@@ -63,7 +70,7 @@ def merge_batch(
         else:
             merged_in = newest
         merged = newest_per_key(merged_in, KEYS, "ingested_at", ["payload"])
-        merged = _stage(merged, f"{state_path}.pending/{batch_id}/merged")
+        merged = _stage(merged, f"{state_path}.pending/{run}/{batch_id}/merged")
         _overwrite_dates(merged, state_path)
         if gold_path is None:
             return
@@ -77,7 +84,7 @@ def merge_batch(
                 .join(touched, ["city", DATE], "left_anti")
             )
             regold = kept.select(*GOLD.fieldNames()).unionByName(regold)
-        _overwrite_dates(_stage(regold, f"{state_path}.pending/{batch_id}/gold"), gold_path)
+        _overwrite_dates(_stage(regold, f"{state_path}.pending/{run}/{batch_id}/gold"), gold_path)
     finally:
         newest.unpersist()
 
@@ -92,8 +99,9 @@ def stream_merge(
 ) -> None:
     """Run the stream over every unseen landing file, then stop."""
     stream = landing_stream(spark, landing_dir, checkpoint_dir, max_files_per_trigger=max_files_per_trigger)
+    run = uuid.uuid4().hex[:12]
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, state_path, gold_path))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, state_path, gold_path, run))
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/state")
         .trigger(availableNow=True)
         .start()
