@@ -63,3 +63,16 @@ def test_partitioning_does_not_change_results(spark):
     a = sorted(map(tuple, daily_rollup(df.repartition(1)).collect()))
     b = sorted(map(tuple, daily_rollup(df.repartition(13)).collect()))
     assert a == b
+
+
+def test_large_values_stay_exact(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    values = [12345678.125, -20000000.5, 1e15, 3.3, -0.005, 0.01]
+    rows = [("L", "2024-01-01 %02d:00" % i, v, v, v, v, None) for i, v in enumerate(values)]
+    got = _by_key(daily_rollup(silver_df(spark, rows)))[("L", "2024-01-01")]
+    exact = sum(Decimal(repr(v)) for v in values)
+    mean = (exact / len(values)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert got[0] == float(mean)
+    assert got[3] == float((exact / len(values)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+    assert got[4] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
