@@ -12,13 +12,18 @@ from vintage.operators.merge import merge_newer
 SCHEMA = "k string, v bigint, ver bigint"
 
 
-def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from vintage.jobs import landing
+
+    # sf0.01 holds readings whose arrival spans the March daylight-saving change.
+    base = f"{data_dir}/sf0.01"
+    jobs = [gold.daily_rollup, landing.revision_summary, landing.approx_arrival_lag_quantiles, gold.day_completeness]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        shifted = normalize(gold.daily_rollup(spark, small).collect())
+        shifted = [normalize(job(spark, base).collect()) for job in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert shifted == normalize(gold.daily_rollup(spark, small).collect())
+    assert shifted == [normalize(job(spark, base).collect()) for job in jobs]
 
 
 ROWS = st.lists(st.tuples(st.sampled_from("abcd"), st.integers(0, 9), st.integers(0, 50)), max_size=25, unique_by=lambda r: (r[0], r[2]))

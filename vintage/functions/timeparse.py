@@ -42,3 +42,21 @@ def utc_clock() -> Column:
     """The query's current time as a UTC wall-clock TIMESTAMP_NTZ.  In a
     streaming query it is fixed per micro-batch."""
     return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+
+
+def _micros_of_day(t: Column) -> Column:
+    return (
+        F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` (TIMESTAMP_NTZ) as a double, negative when
+    ``end`` is earlier.  Built from calendar days and time-of-day fields, so no
+    session time zone, and no daylight-saving shift, enters the result."""
+    micros = F.datediff(end.cast("date"), start.cast("date")).cast("long") * 86_400_000_000 + (
+        _micros_of_day(end) - _micros_of_day(start)
+    )
+    return micros.cast("double") / F.lit(3.6e9)

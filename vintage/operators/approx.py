@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintage.functions.timeparse import hours_between
+
 # percentile_approx accuracy: rank error at most n / ACCURACY, far inside 1%.
 ACCURACY = 10000
 # Relative standard deviation for distinct counts: 1%, so 5% is five sigma.
@@ -36,7 +38,7 @@ def daily_temperature_quantiles(readings: DataFrame) -> DataFrame:
 def arrival_lag_quantiles(landed: DataFrame) -> DataFrame:
     """Per station: rows and approximate 50th, 90th and 99th percentile hours
     from the observed hour to the version's stamp."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("obs_time"), F.col("ingested_at")) / F.lit(3.6e9)
+    lag = hours_between(F.col("obs_time"), F.col("ingested_at"))
     g = landed.groupBy("city").agg(
         F.count(F.lit(1)).alias("n"), quantiles(lag.cast("double"), [0.5, 0.9, 0.99]).alias("_q")
     )

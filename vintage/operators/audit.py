@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vintage.functions.payload import parse_payload
+from vintage.functions.timeparse import hours_between
 from vintage.schemas import PAYLOAD_KEYS
 
 FEED_PATTERN = r"^(.*)/batch_[^/]*$"
@@ -144,7 +145,7 @@ def revision_summary(landed: DataFrame) -> DataFrame:
     revised = ((F.col("_valued") > 0) & (F.col("_valued") < F.col("versions"))) | ~F.col("_lo").eqNullSafe(
         F.col("_hi")
     )
-    lag = F.timestamp_diff("MICROSECOND", F.col("obs_time"), F.col("last_ingested_at")) / F.lit(3.6e9)
+    lag = hours_between(F.col("obs_time"), F.col("last_ingested_at"))
     return g.select(
         "city",
         "obs_time",
