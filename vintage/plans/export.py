@@ -143,6 +143,3 @@ def daily_schedule_replay(
         .agg(F.count(F.lit(1)).alias("rows"), F.max(STAMP).alias("new_mark"))
     )
 
-
-def cursor_exists(spark: SparkSession, cursor_root: str) -> bool:
-    return path_exists(spark, cursor_root)

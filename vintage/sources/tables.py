@@ -73,10 +73,6 @@ def materialize(df: DataFrame, path: str, spark: SparkSession | None = None) ->
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "table_path",
     "read_table",
@@ -86,5 +82,4 @@ __all__ = [
     "work_root",
     "new_work_dir",
     "materialize",
-    "local_path",
 ]
