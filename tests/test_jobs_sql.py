@@ -51,6 +51,7 @@ PAIRS = [
     (gold.affected_dates, gold.AFFECTED_DATES_SQL),
     (gold.incremental_gold_refresh, gold.INCREMENTAL_GOLD_REFRESH_SQL),
     (gold.day_completeness, gold.DAY_COMPLETENESS_SQL),
+    (gold.late_corrections, gold.LATE_CORRECTIONS_SQL),
     (serving.serving_upsert, serving.SERVING_UPSERT_SQL),
     (serving.serving_extract, serving.SERVING_EXTRACT_SQL),
     (serving.serving_orphans, serving.SERVING_ORPHANS_SQL),

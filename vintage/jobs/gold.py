@@ -189,3 +189,30 @@ FROM (SELECT city, CAST(obs_time AS DATE) AS obs_date, count(*) AS readings,
         count(*) FILTER (WHERE date_trunc('hour', obs_time) = obs_time) AS on_hour
       FROM (SELECT DISTINCT city, obs_time FROM landed_readings) GROUP BY 1, 2)
 """
+
+
+def late_corrections(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Per station-day of the newest readings: how many readings there are, how
+    many of them took their final value more than ``hours`` after the hour (late
+    corrections that change days already published), and their share."""
+    from vintage.functions.timeparse import hours_between
+    from vintage.operators.dedup import newest_per_key
+
+    landed = read_table(spark, base, "landed_readings").select("city", "obs_time", "ingested_at", "payload")
+    newest = newest_per_key(landed, ["city", "obs_time"], "ingested_at", ["payload"])
+    late = hours_between(F.col("obs_time"), F.col("ingested_at")) > F.lit(float(hours))
+    g = newest.groupBy(F.col("city"), F.col("obs_time").cast("date").alias("obs_date")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(late).alias("late_readings")
+    )
+    return g.withColumn("late_share", (F.col("late_readings") / F.col("readings")).cast("double"))
+
+
+LATE_CORRECTIONS_SQL = """
+WITH n AS (SELECT city, obs_time, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, obs_time ORDER BY ingested_at DESC, payload DESC) AS rn
+  FROM landed_readings) WHERE rn = 1)
+SELECT city, CAST(obs_time AS DATE) AS obs_date, count(*) AS readings,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(obs_time) > 24 * 3600000000) AS late_readings,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(obs_time) > 24 * 3600000000) / count(*) AS late_share
+FROM n GROUP BY 1, 2
+"""
