@@ -127,7 +127,9 @@ def affected_dates(spark: SparkSession, base: str, after: str = INCREMENT_AFTER)
     stamped after ``after``) brings a new or strictly newer version."""
     silver = read_table(spark, base, "silver_readings")
     source = latest_readings(read_table(spark, base, "landed_readings").filter(F.col("ingested_at") > ntz(after)))
-    keys = refresh.affected_keys(silver, source)
+    # Only silver rows on the increment's own dates can be compared with it.
+    candidates = refresh._dates_of(source)
+    keys = refresh.affected_keys(silver.filter(F.col("obs_time").cast("date").isin(candidates)), source)
     return keys.groupBy(F.col("city"), F.col("obs_time").cast("date").alias("obs_date")).agg(
         F.count(F.lit(1)).alias("keys")
     )

@@ -87,13 +87,24 @@ def affected_keys(silver: DataFrame, source: DataFrame) -> DataFrame:
     return _affected(s, silver)
 
 
+def _dates_of(df: DataFrame) -> list:
+    return sorted(r[0] for r in df.select(F.col("obs_time").cast("date")).distinct().collect() if r[0] is not None)
+
+
 def affected_dates(silver: DataFrame, source: DataFrame) -> list:
     """The dates of the keys the merge will change, as values.  A set of
     calendar days, bounded by the span of the data rather than its volume, so it
     is safe to bring to the Spark driver; as a literal list it prunes date
-    partitions when the plan is made."""
-    keys = affected_keys(silver, source)
-    return sorted(r[0] for r in keys.select(F.col("obs_time").cast("date")).distinct().collect() if r[0] is not None)
+    partitions when the plan is made.  Silver is first cut to the increment's
+    own dates, so only those partitions take part in the key comparison."""
+    candidates = _dates_of(source)
+    if not candidates:
+        return []
+    if DATE in silver.columns:
+        silver = silver.filter(F.col(DATE).isin(candidates))
+    else:
+        silver = silver.filter(F.col("obs_time").cast("date").isin(candidates))
+    return _dates_of(affected_keys(silver, source))
 
 
 def _in_dates(df: DataFrame, dates: list, col: Column | None = None) -> DataFrame:
