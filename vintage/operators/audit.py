@@ -173,30 +173,26 @@ def revision_deltas(landed: DataFrame) -> DataFrame:
     hour = F.col("ingested_at") - F.make_dt_interval(
         F.lit(0), F.lit(0), F.minute("ingested_at"), F.date_part(F.lit("SECOND"), F.col("ingested_at"))
     )
-    v = versions.withColumn("_t", t).withColumn("_bucket", hour)
+    base = versions.withColumn("_t", t).withColumn("_bucket", hour)
     within = Window.partitionBy(*keys, "_bucket").orderBy("ingested_at", "payload")
-    v = (
-        v.withColumn("prev_ingested_at", F.lag("ingested_at").over(within))
-        .withColumn("_prev_t", F.lag("_t").over(within))
+    windowed = (
+        base.withColumn("_lag_at", F.lag("ingested_at").over(within))
+        .withColumn("_lag_t", F.lag("_t").over(within))
         .withColumn("_first", F.row_number().over(within) == 1)
     )
-    last = v.groupBy(*keys, "_bucket").agg(F.max(F.struct("ingested_at", "payload", "_t")).alias("_last"))
+    last = base.groupBy(*keys, "_bucket").agg(F.max(F.struct("ingested_at", "payload", "_t")).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.withColumn("_before", F.lag("_last").over(across)).select(*keys, "_bucket", "_before")
-    firsts = v.filter("_first").join(carried, [*keys, "_bucket"], "left").select(
+    j = windowed.join(carried, [*keys, "_bucket"], "left")
+    first = F.col("_first")
+    prev_at = F.when(first, F.col("_before.ingested_at")).otherwise(F.col("_lag_at"))
+    prev_t = F.when(first, F.col("_before._t")).otherwise(F.col("_lag_t"))
+    return j.filter(~first | F.col("_before").isNotNull()).select(
         *keys,
         "ingested_at",
+        prev_at.alias("prev_ingested_at"),
         "payload",
-        F.col("_before.ingested_at").alias("prev_ingested_at"),
-        (F.col("_t") - F.col("_before._t")).alias("temp_delta"),
-        F.col("_before").isNotNull().alias("_has_prev"),
-    )
-    rest = v.filter(~F.col("_first")).select(
-        *keys, "ingested_at", "payload", "prev_ingested_at", (F.col("_t") - F.col("_prev_t")).alias("temp_delta"),
-        F.lit(True).alias("_has_prev"),
-    )
-    return firsts.unionByName(rest).filter("_has_prev").select(
-        *keys, "ingested_at", "prev_ingested_at", "payload", "temp_delta"
+        (F.col("_t") - prev_t).alias("temp_delta"),
     )
 
 
