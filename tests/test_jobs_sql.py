@@ -59,6 +59,7 @@ PAIRS = [
     (serving.publish_preview, serving.PUBLISH_PREVIEW_SQL),
     (serving.serving_staleness, serving.SERVING_STALENESS_SQL),
     (landing.feed_health, landing.FEED_HEALTH_SQL),
+    (landing.station_outages, landing.STATION_OUTAGES_SQL),
     (serving.run_report, serving.RUN_REPORT_SQL),
 ]
 

@@ -264,3 +264,39 @@ SELECT t.feed, t.files, t.rows, coalesce(rep.n, 0) AS repeated_rows, coalesce(og
   coalesce(risky.n, 0) / t.rows AS skip_risk_share
 FROM t LEFT JOIN rep USING (feed) LEFT JOIN og USING (feed) LEFT JOIN risky USING (feed)
 """
+
+
+def station_outages(spark: SparkSession, base: str, min_hours: int = 6) -> DataFrame:
+    """Per station, runs of at least ``min_hours`` consecutive whole hours with no
+    reading between its first and last one: feed outages, as opposed to the
+    scattered gaps the nowcast fills.  The window runs over each station's
+    distinct hours, which the calendar bounds whatever the number of versions."""
+    from pyspark.sql.window import Window
+
+    from vintage.functions.timeparse import hours_between
+
+    hours = (
+        _landed(spark, base)
+        .filter(~anomalies.off_hour(F.col("obs_time")))
+        .select("city", "obs_time")
+        .distinct()
+    )
+    w = Window.partitionBy("city").orderBy("obs_time")
+    nxt = hours.withColumn("_next", F.lead("obs_time").over(w))
+    missing = (hours_between(F.col("obs_time"), F.col("_next")) - 1).cast("bigint")
+    one_hour = F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(0))
+    return nxt.filter(missing >= min_hours).select(
+        "city",
+        (F.col("obs_time") + one_hour).alias("gap_start"),
+        (F.col("_next") - one_hour).alias("gap_end"),
+        missing.alias("missing_hours"),
+    )
+
+
+STATION_OUTAGES_SQL = """
+WITH h AS (SELECT DISTINCT city, obs_time FROM landed_readings WHERE date_trunc('hour', obs_time) = obs_time),
+n AS (SELECT city, obs_time, lead(obs_time) OVER (PARTITION BY city ORDER BY obs_time) AS nxt FROM h)
+SELECT city, obs_time + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+  CAST((epoch_us(nxt) - epoch_us(obs_time)) / 3600000000 - 1 AS BIGINT) AS missing_hours
+FROM n WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(obs_time)) / 3600000000 - 1 >= 6
+"""
