@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import line_dedup, mixing, packing, quality, simhash
+from vintage.llm import extraction, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
 from vintage.llm.text import word_count
 from vintage.sources.tables import materialize, new_work_dir, read_table
 
@@ -55,3 +55,36 @@ def tokenizer_description() -> str:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens dealt into training sequences of 4096."""
     return packing.pack(read_table(spark, base, "documents"), tokenizer_description(), end_id=2, length=4096)
+
+
+#: Rules of the page filter: host, path, verdict.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which rule decides on each page's address, and how."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge(read_table(spark, base, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """A calibrated toxicity score for every document; a quarter of the ids is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit(docs.join(labels, "doc_id"))
+    scored = toxicity.score(docs.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extraction.main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
