@@ -21,7 +21,8 @@ MODULUS = 1 << 16
 
 
 def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
-    """``texts`` with ``column`` replaced by ``fingerprint``, an array of longs.
+    """``texts`` with ``column`` replaced by ``fingerprint``, an array of
+    numbers from -MODULUS / 2 up to but not including MODULUS / 2.
 
     The other columns must be few and small: they travel with the sums.  Each row
     stands for itself, repeated rows included.  NULL and empty texts have one empty
@@ -46,29 +47,29 @@ def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
     packed = F.array(*(F.col(f"_s{k}_{bit}") for k in range(HASHES) for bit in range(32)))
     low = F.transform(packed, lambda s: 2 * s.bitwiseAND(F.lit(0xFFFFFFFF)) - F.col("_n"))
     high = F.transform(packed, lambda s: 2 * F.shiftrightunsigned(s, 32) - F.col("_n"))
-    wrapped = F.transform(F.concat(low, high), lambda x: F.pmod(x, F.lit(MODULUS)).cast("int"))
-    return summed.select(*keys, wrapped.alias("fingerprint"))
+    return summed.select(*keys, F.transform(F.concat(low, high), _wrap).alias("fingerprint"))
+
+
+def _wrap(x: Column) -> Column:
+    half = MODULUS // 2
+    return (F.pmod(x + half, F.lit(MODULUS)) - half).cast("smallint")
 
 
 def combine(a: Column, b: Column) -> Column:
     """Fingerprint of the paragraphs of both texts."""
-    return F.zip_with(a, b, lambda x, y: F.pmod(x + y, F.lit(MODULUS)))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") + y))
 
 
 def remove(a: Column, b: Column) -> Column:
     """Fingerprint of the first text without the paragraphs of the second."""
-    return F.zip_with(a, b, lambda x, y: F.pmod(x - y, F.lit(MODULUS)))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") - y))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of word runs that two texts have in common, from 0 to 1.
     Equal fingerprints give 1; the error is about 0.1."""
-
-    def signed(x: Column) -> Column:
-        return F.when(x >= MODULUS // 2, x - MODULUS).otherwise(x).cast("double")
-
     start = F.struct(F.lit(0.0).alias("both"), F.lit(0.0).alias("all"))
-    parts = F.zip_with(a, b, lambda x, y: F.struct(signed(x).alias("x"), signed(y).alias("y")))
+    parts = F.zip_with(a, b, lambda x, y: F.struct(x.cast("double").alias("x"), y.cast("double").alias("y")))
     sums = F.aggregate(
         parts,
         start,
@@ -82,4 +83,4 @@ def likeness(a: Column, b: Column) -> Column:
 
 def digits(fingerprint: Column) -> Column:
     """A fingerprint as hexadecimal text, four digits per coordinate."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 4, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("int"), F.lit(MODULUS))), 4, "0")), "")
