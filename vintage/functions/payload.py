@@ -25,9 +25,14 @@ def _clean(value: Column) -> Column:
     return F.when(~value.isin(float("inf"), float("-inf")), value)
 
 
+def _strict(text: Column) -> Column:
+    # from_json also reads single quotes, a bare NaN and text after the first value.
+    return F.when(is_valid_json(text), text)
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Struct of the four metrics (payload key names) parsed from JSON text."""
-    parsed = F.from_json(F.col(payload) if isinstance(payload, str) else payload, PAYLOAD)
+    parsed = F.from_json(_strict(F.col(payload) if isinstance(payload, str) else payload), PAYLOAD)
     return F.struct(*[_clean(parsed.getField(k)).alias(k) for k in PAYLOAD_KEYS])
 
 
@@ -46,7 +51,7 @@ def with_metrics(
     names = names or dict(METRICS)
     src = F.col(payload) if isinstance(payload, str) else payload
     tmp = "_parsed_payload"
-    parsed = df.withColumn(tmp, F.from_json(src, PAYLOAD))
+    parsed = df.withColumn(tmp, F.from_json(_strict(src), PAYLOAD))
     return parsed.select(
         *[F.col(c) for c in df.columns], *[_clean(F.col(tmp).getField(k)).alias(n) for k, n in names.items()]
     )
@@ -60,11 +65,22 @@ def encode_payload(values: dict[str, Column], key_order=PAYLOAD_KEYS) -> Column:
     )
 
 
+def json_value(text: Column) -> Column:
+    """The JSON value that a text consists of, as a variant; NULL for invalid text.
+
+    The parser stops after the first value, so the text is read as the only element
+    of an array: anything after it then breaks the array or adds an element.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(only, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(only, "$[0]", "variant"))
+
+
 def is_valid_json(text: Column) -> Column:
-    """True when the text parses as JSON (any value, including null or an array)."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is one JSON value (any kind, null and arrays included)."""
+    return json_value(text).isNotNull()
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.json_object_keys(_strict(text)).isNotNull()

@@ -2,15 +2,11 @@
 
 A floating-point ``round(avg(x), n)`` depends on summation order, so it changes
 with partitioning.  These aggregates sum each value exactly as the decimal it
-prints as (``9.6`` is exactly 9.6) and round once per group in integer
-arithmetic.
+prints as (``9.6`` is exactly 9.6) and round once per group.
 
-Values are summed as integers in units of 1e-8: ``rint(x * 1e8)`` is exact for
-any double below 1e7 in magnitude that has at most eight decimal places, and
-keeps the aggregation buffer a plain long (several times faster than a
-38-digit decimal buffer).  Larger values take an exact decimal path in a
-second sum.  NULLs are skipped, an all-NULL group gives NULL, and any NaN
-input makes the result NaN, as a floating-point aggregate would.
+NULLs are skipped and an all-NULL group gives NULL.  NaN and infinities count as in
+a floating-point aggregate: one of them decides the result.  A finite value or a
+total of 1e20 or more does not fit and fails the query, in any ANSI mode.
 """
 
 from __future__ import annotations
@@ -19,61 +15,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-UNIT = 100_000_000  # values are summed in units of 1e-8
-SMALL = 1e7  # below this magnitude rint(x * UNIT) is exact
-WIDE = DecimalType(38, 0)
-NAN = float("nan")
+EXACT = DecimalType(38, 18)
+COUNT = DecimalType(19, 0)
 
 
-def _small(x: Column) -> Column:
-    return F.abs(x) < F.lit(SMALL)
+def _must_fit(value: Column, expected: Column, what: str) -> Column:
+    """``value``, or an error where it is NULL although a number is expected."""
+    error = F.raise_error(F.lit(f"{what} of 1e20 or more cannot be summed exactly")).cast(EXACT)
+    return F.coalesce(value, F.when(expected, error))
 
 
-def _scaled_small(x: Column) -> Column:
-    return F.when(_small(x), F.rint(x * F.lit(float(UNIT))).cast("long"))
-
-
-def _scaled_large(x: Column) -> Column:
-    exact = F.when(~F.isnan(x) & ~_small(x), x).try_cast(DecimalType(24, 8))
-    return F.try_multiply(exact, F.lit(UNIT).cast(DecimalType(9, 0))).try_cast(WIDE)
-
-
-def _parts(x: Column) -> tuple[Column, Column]:
-    """Exact total in units of 1e-8 (a 38-digit integer) and the value count."""
-    large = _scaled_large(x)
-    total = F.coalesce(F.sum(_scaled_small(x)).cast(WIDE), F.lit(0).cast(WIDE)) + F.coalesce(
-        F.sum(large), F.lit(0).cast(WIDE)
-    )
-    count = F.count(_scaled_small(x)) + F.count(large)
-    return total, count
-
-
-def _round_ratio(total: Column, denominator: Column, places: int) -> Column:
-    """total / denominator / UNIT rounded half away from zero to ``places``, as
-    a double.  ``div`` on decimals is exact integral division, so the value is
-    rounded once: floor((2|t|m + dU) / (2dU)) / m, with the sign of t."""
-    m = 10**places
-    unit = F.lit(UNIT).cast(WIDE)
-    d = denominator.cast(WIDE)
-    num = F.lit(2).cast(WIDE) * F.abs(total) * F.lit(m).cast(WIDE) + d * unit
-    den = F.lit(2).cast(WIDE) * d * unit
-    rounded = F.call_function("div", num, den).cast(WIDE)
-    signed = F.when(total < 0, -rounded).otherwise(rounded)
-    # Divide in decimal and convert once, so the double is the nearest one.
-    return (signed / F.lit(m).cast(DecimalType(10, 0))).cast("double")
-
-
-def _nan_guard(x: Column, result: Column) -> Column:
-    return F.when(F.count_if(F.isnan(x)) > 0, F.lit(NAN)).otherwise(result)
+def _aggregate(x: Column | str, places: int, mean: bool) -> Column:
+    x = F.col(x) if isinstance(x, str) else x
+    special = F.isnan(x) | (F.abs(x) == float("inf"))
+    finite = F.when(~special, x)
+    count = F.count(finite)
+    total = F.try_sum(_must_fit(finite.try_cast(EXACT), finite.isNotNull(), "a value"))
+    total = _must_fit(total, count > 0, "a total")
+    exact = F.round(total / count.cast(COUNT) if mean else total, places).cast("double")
+    return F.coalesce(F.sum(F.when(special, x)), exact)
 
 
 def exact_mean(x: Column | str, places: int) -> Column:
-    x = F.col(x) if isinstance(x, str) else x
-    total, count = _parts(x)
-    return _nan_guard(x, F.when(count > 0, _round_ratio(total, count, places)))
+    return _aggregate(x, places, mean=True)
 
 
 def exact_sum(x: Column | str, places: int) -> Column:
-    x = F.col(x) if isinstance(x, str) else x
-    total, count = _parts(x)
-    return _nan_guard(x, F.when(count > 0, _round_ratio(total, F.lit(1), places)))
+    return _aggregate(x, places, mean=False)

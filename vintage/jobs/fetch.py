@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import with_metrics
+from vintage.functions.payload import is_valid_json, with_metrics
 from vintage.functions.timeparse import ntz
 from vintage.jobs import sqlparts as q
 from vintage.operators import extract
@@ -106,7 +106,7 @@ def fetch_failure_report(spark: SparkSession, base: str) -> DataFrame:
     bad bodies (a 200 whose body is missing or not JSON)."""
     r = read_table(spark, base, "api_responses")
     status = F.col("http_status")
-    valid = F.coalesce(F.try_parse_json(F.col("body")).isNotNull(), F.lit(False))
+    valid = F.coalesce(is_valid_json(F.col("body")), F.lit(False))
     return r.groupBy("city", F.trunc(F.col("requested_at").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if((status == 200) & valid).alias("ok"),

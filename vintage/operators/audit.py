@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vintage.functions.payload import parse_payload
+from vintage.functions.payload import json_value, parse_payload
 from vintage.functions.timeparse import hours_between
 from vintage.schemas import PAYLOAD_KEYS
 
@@ -124,7 +124,7 @@ def with_payload_class(df: DataFrame, payload: str = "payload", name: str = "ano
     """``df`` plus the payload's anomaly class.  The text is parsed once into a
     column and classified in the next projection, so the parse is not repeated
     for every check."""
-    parsed = df.withColumn("_parsed_json", F.try_parse_json(F.col(payload)))
+    parsed = df.withColumn("_parsed_json", json_value(F.col(payload)))
     return parsed.select(*[F.col(c) for c in df.columns], payload_class(F.col("_parsed_json")).alias(name))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintage.functions.payload import STORED_KEY_ORDER, encode_payload
+from vintage.functions.payload import STORED_KEY_ORDER, encode_payload, json_value
 from vintage.functions.timeparse import parse_hour
 from vintage.schemas import PAYLOAD_KEYS
 
@@ -46,7 +46,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     whose body is not JSON or has no ``hourly`` object).  Arrays are NULL unless
     ok; a missing array is NULL.  ``n_time`` is the length of ``time``.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = json_value(F.col("body"))
     hourly_is_object = F.try_variant_get(v, "$.hourly", "map<string,variant>").isNotNull()
     status = F.col("http_status")
     ok = F.coalesce((status == 200) & hourly_is_object, F.lit(False))

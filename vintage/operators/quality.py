@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintage.functions.payload import is_valid_json
+
 REPORT_SCHEMA = "check string, observed bigint, total bigint, passed boolean"
 
 
@@ -121,7 +123,7 @@ def write_constraint_violation(
         F.when(city.isNull() | obs_time.isNull(), F.lit("null key"))
         .when(F.char_length(city) > max_city_chars, F.lit("city too long"))
         .when(payload.isNull(), F.lit("null payload"))
-        .when(F.try_parse_json(payload).isNull(), F.lit("invalid json"))
+        .when(~is_valid_json(payload), F.lit("invalid json"))
     )
 
 

@@ -19,7 +19,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the complete snapshots, or of every folder begun."""
     jpath, fs = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -28,7 +29,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit():
             success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
+            if not complete or fs.exists(success):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -42,9 +43,13 @@ def current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 
 def commit(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next snapshot and return it read back."""
+    """Write ``df`` as the next snapshot and return it read back.
+
+    A folder that a crashed write left unfinished keeps its number; the next write
+    takes the one after it.
+    """
     spark = df.sparkSession
-    versions = _versions(spark, root)
+    versions = _versions(spark, root, complete=False)
     path = f"{root}/v{(versions[-1] + 1 if versions else 1):06d}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
