@@ -34,9 +34,12 @@ def _with_date(df: DataFrame) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, dates_only: bool = False) -> None:
     """Write a table partitioned by ``obs_date``.  With ``dates_only``, replace
-    only the date partitions present in ``df``; otherwise replace the table."""
+    only the date partitions present in ``df``; otherwise replace the table.
+
+    Rows are gathered by date for few files, but adaptive execution may split a
+    large date over several tasks."""
     (
-        df.repartition(DATE)
+        df.hint("rebalance", DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dates_only else "static")
         .partitionBy(DATE)

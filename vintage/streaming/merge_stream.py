@@ -30,7 +30,7 @@ STATE_COLUMNS = ["city", "obs_time", "payload", "ingested_at"]
 
 def _overwrite_dates(df: DataFrame, path: str) -> None:
     (
-        df.repartition(DATE)
+        df.hint("rebalance", DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE)
