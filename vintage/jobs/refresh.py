@@ -14,7 +14,7 @@ from vintage.sources.tables import new_work_dir, read_table
 def _published_copy(spark: SparkSession, base: str, root: str) -> str:
     """Publish ``silver_readings`` as a date-partitioned silver table under ``root``."""
     path = f"{root}/silver"
-    refresh.write_partitioned(refresh._with_date(read_table(spark, base, "silver_readings")), path)
+    refresh.replace_silver(spark, read_table(spark, base, "silver_readings"), path)
     return path
 
 

@@ -54,9 +54,10 @@ FROM g FULL OUTER JOIN t ON g.city = t.city AND g.obs_date = t.obs_date
 
 def serving_extract(spark: SparkSession, base: str) -> DataFrame:
     """Every gold row in the nine serving columns and types; an empty gold is an
-    error.  Nothing is collected."""
-    gold = daily_rollup(read_table(spark, base, "silver_readings"))
-    return publish.conform(publish.require_rows(gold))
+    error.  Gold has rows exactly when silver has, so silver is what is checked.
+    Nothing is collected."""
+    silver = publish.require_rows(read_table(spark, base, "silver_readings"), "silver")
+    return publish.conform(daily_rollup(silver))
 
 
 SERVING_EXTRACT_SQL = (

@@ -1,94 +1,121 @@
-"""The whole daily run: fetch and stage, export past the mark, refresh bronze,
-silver and gold, then publish to serving.
+"""The whole daily run over kept tables: fetch and stage, export past the mark,
+refresh bronze, silver and gold, then publish to serving.
 
-Every table lives under one run folder, starting from the given tables; each
-step reads what the step before wrote, and a step starts only if the one
-before succeeded.  The result is a run report: one row per stage with its
-table's row count.
+Every table lives under one state folder, which the next run continues from:
+
+    staged_readings, etl_watermark, daily_serving    numbered snapshots
+    landing, bronze, silver, gold, checkpoints       Parquet folders
+
+A second run therefore exports only rows past the mark and loads each landing
+file once; a run without new readings changes no table's rows.  By default the
+run stops at the first failure (a failed station, once the others are staged, or
+a failed gate), and the next run takes up what it left.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.jobs.fetch import kept_responses
-from vintage.operators.dedup import latest_readings
+from vintage.functions.timeparse import utc_now
+from vintage.operators import extract
 from vintage.plans import export, publish, refresh
 from vintage.plans.stage import extract_and_stage
-from vintage.schemas import LANDING, SILVER
+from vintage.schemas import CURSOR, SERVING, SILVER, STAGING
 from vintage.sources import snapshots
-from vintage.sources.tables import new_work_dir, read_table
-from vintage.streaming.ingest import ingest_files
+from vintage.sources.fetch import fetch_responses, land_responses
+from vintage.sources.tables import new_work_dir, path_exists, read_table
 
 PIPELINE = "weather_to_volume"
-
-
-def daily_run(spark: SparkSession, base: str, run_day: str | None = None) -> DataFrame:
-    root = new_work_dir(spark, "daily-run")
-    responses = read_table(spark, base, "api_responses")
-    if run_day is None:
-        run_day = responses.agg(F.max(F.col("requested_at").cast("date"))).first()[0].isoformat()
-    today = kept_responses(
-        spark, base, responses.filter(F.col("requested_at").cast("date") == F.lit(run_day).cast("date"))
-    )
-    run_ts = today.agg(F.max("requested_at")).first()[0]
-
-    # 1. Fetch and stage: failed responses contribute nothing; other stations are kept.
-    staging_root = f"{root}/staged_readings"
+SNAPSHOT_TABLES = {"staged_readings": STAGING, "etl_watermark": CURSOR, "daily_serving": SERVING}
+
+
+def start_state(spark: SparkSession, base: str, root: str) -> None:
+    """Begin a state folder from the tables under ``base`` instead of empty ones."""
+    for name, schema in SNAPSHOT_TABLES.items():
+        snapshots.commit(read_table(spark, base, name).select(*schema.fieldNames()), f"{root}/{name}")
+    refresh.replace_silver(spark, read_table(spark, base, "silver_readings"), f"{root}/silver")
+
+
+def daily_run(
+    spark: SparkSession,
+    root: str,
+    responses: DataFrame,
+    locations: DataFrame,
+    run_ts: dt.datetime | None = None,
+    enforce: bool = True,
+) -> DataFrame:
+    """One run over the tables under ``root`` (created when absent) with the day's
+    landed ``responses``.  With ``enforce`` off, failed stations and gates are
+    recorded and the run goes on.  Returns one row per stage with the rows of its
+    table; ``landing_batch`` counts the rows exported by this run."""
+    run_ts = run_ts or utc_now()
+    work = new_work_dir(spark, "daily-run")
+    decoded = extract.keep_responses(extract.decode_responses(responses), f"{work}/decoded")
+    staging = f"{root}/staged_readings"
     staged = extract_and_stage(
-        spark, today, read_table(spark, base, "locations"), read_table(spark, base, "staged_readings"),
-        staging_root, f"{root}/fetch_report", raise_on_failure=False,
+        spark, decoded, locations, snapshots.current(spark, staging, STAGING),
+        staging, f"{work}/fetch_report", raise_on_failure=enforce,
     )
-    failures = spark.read.parquet(f"{root}/fetch_report").filter("failed").count()
 
-    # 2. Export past the mark, then advance it.
-    cursor_root = f"{root}/etl_watermark"
-    snapshots.commit(read_table(spark, base, "etl_watermark"), cursor_root)
     landing = f"{root}/landing"
-    batch, _ = export.export_increment(spark, staged, cursor_root, PIPELINE, landing, run_ts)
-
-    # 3. Bronze from the new landing files.
-    bronze_path = f"{root}/bronze"
-    bronze_rows = 0
-    if batch is not None:
-        bronze_rows = ingest_files(spark, landing, bronze_path, f"{root}/checkpoints/bronze", LANDING)
-
-    # 4. Silver: merge the newest bronze versions, gate, publish.
-    silver_path = f"{root}/silver"
-    refresh.write_partitioned(refresh._with_date(read_table(spark, base, "silver_readings")), silver_path)
-    if bronze_rows:
-        source = latest_readings(spark.read.parquet(bronze_path))
-        _, report = refresh.merge_and_gate(spark, silver_path, source, f"{root}/pending-silver")
-        report.write.parquet(f"{root}/silver_gates")
-        refresh.publish_silver(spark, silver_path, f"{root}/pending-silver")
-    silver = refresh.read_silver(spark, silver_path).select(*SILVER.fieldNames())
-
-    # 5. Gold: full refresh; the gate report is kept beside gold.
-    gold = refresh.replace_gold(spark, silver, f"{root}/gold", enforce=False)
-
-    # 6. Publish to serving (keys the silver key gate would stop are left out).
-    serving_root = f"{root}/daily_serving"
-    snapshots.commit(read_table(spark, base, "daily_serving"), serving_root)
+    batch, _ = export.export_increment(spark, staged, f"{root}/etl_watermark", PIPELINE, landing, run_ts)
+
+    if path_exists(spark, landing):
+        refresh.landing_to_silver(spark, landing, root, enforce)
+    silver = refresh.read_silver(spark, f"{root}/silver").select(*SILVER.fieldNames())
+    gold = refresh.replace_gold(spark, silver, f"{root}/gold", enforce)
+
+    # City-days without a complete key cannot be upserted; the silver gates report them.
     keyed_gold = gold.filter(F.col("city").isNotNull() & F.col("obs_date").isNotNull())
-    serving, _ = publish.publish(spark, keyed_gold, serving_root, run_ts)
-
-    counts = [
-        ("fetch_failures", spark.range(1).select(F.lit(failures).cast("bigint").alias("rows"))),
-        ("staging", staged.agg(F.count(F.lit(1)).alias("rows"))),
-        ("landing_batch", spark.read.parquet(batch).agg(F.count(F.lit(1)).alias("rows")) if batch else spark.range(1).select(F.lit(0).cast("bigint").alias("rows"))),
-        ("bronze", spark.range(1).select(F.lit(bronze_rows).cast("bigint").alias("rows"))),
-        ("silver", silver.agg(F.count(F.lit(1)).alias("rows"))),
-        ("gold", gold.agg(F.count(F.lit(1)).alias("rows"))),
-        ("serving", serving.agg(F.count(F.lit(1)).alias("rows"))),
-    ]
-    out = None
-    for name, df in counts:
-        part = df.select(F.lit(name).alias("stage"), F.col("rows").cast("bigint").alias("rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    serving, _ = publish.publish(spark, keyed_gold, f"{root}/daily_serving", run_ts)
+
+    tables = {
+        "fetch_failures": spark.read.parquet(f"{work}/fetch_report").filter("failed"),
+        "staging": staged,
+        "landing_batch": spark.read.parquet(batch) if batch else staged.limit(0),
+        "bronze": spark.read.parquet(f"{root}/bronze") if path_exists(spark, f"{root}/bronze") else staged.limit(0),
+        "silver": silver,
+        "gold": gold,
+        "serving": serving,
+    }
+    report = None
+    for stage, table in tables.items():
+        rows = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def fetch_and_run(
+    spark: SparkSession,
+    root: str,
+    locations: DataFrame,
+    transport: Callable[[dict], tuple[int | None, str | None]],
+    tasks: int = 8,
+    run_ts: dt.datetime | None = None,
+    enforce: bool = True,
+) -> DataFrame:
+    """Request every station's forecast through ``transport``, land the responses
+    under ``<root>/responses`` and do the daily run with them."""
+    run_ts = run_ts or utc_now()
+    requests = extract.build_requests(locations)
+    fetched = fetch_responses(requests, transport, tasks, run_id=int(run_ts.timestamp()))
+    folder = export.batch_folder(spark, f"{root}/responses", run_ts)
+    return daily_run(spark, root, land_responses(fetched, folder), locations, run_ts, enforce)
 
 
 def daily_run_end_to_end(spark: SparkSession, base: str) -> DataFrame:
-    """The daily run for the last request day in the responses."""
-    return daily_run(spark, base)
+    """The daily run for the last request day in the responses, over a new state
+    folder that starts from the given tables.  Failures are recorded, not
+    enforced: some stations fail, and the given silver has NULL and repeated keys."""
+    root = new_work_dir(spark, "daily-state")
+    start_state(spark, base, root)
+    responses = read_table(spark, base, "api_responses")
+    day = F.col("requested_at").cast("date")
+    last = responses.agg(F.max(day).alias("day"), F.max("requested_at").alias("at")).first()
+    return daily_run(
+        spark, root, responses.filter(day == F.lit(last["day"])), read_table(spark, base, "locations"), last["at"], enforce=False
+    )

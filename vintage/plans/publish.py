@@ -11,6 +11,7 @@ from vintage.functions.timeparse import ntz, utc_now
 from vintage.operators.merge import upsert_changed
 from vintage.schemas import GOLD_VALUES, SERVING, SERVING_COLUMNS, SERVING_KEY
 from vintage.sources import snapshots
+from vintage.sources.tables import materialize, new_work_dir
 
 
 class EmptyGoldError(RuntimeError):
@@ -47,9 +48,10 @@ def publish(
 ) -> tuple[DataFrame, dict]:
     """Upsert gold into the serving table kept under ``serving_root`` (created if
     absent) as one commit: the whole new serving table is written as the next
-    snapshot by a single job.  Refuses an empty gold, writing nothing.
+    snapshot by a single job.  Gold is computed once, into a work folder.
+    Refuses an empty gold, leaving serving as it was.
     Returns the serving table and a report of rows sent and the serving total."""
-    require_rows(gold)
+    gold = require_rows(materialize(gold, f"{new_work_dir(spark, 'publish')}/gold", spark))
     serving = snapshots.current(spark, serving_root, SERVING)
     result = snapshots.commit(upsert_serving(serving, gold, run_ts or utc_now()), serving_root)
     counts = gold.agg(F.count(F.lit(1))).first()[0], result.agg(F.count(F.lit(1))).first()[0]

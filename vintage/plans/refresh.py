@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from vintage.operators import quality
 from vintage.operators.merge import merge_newer
 from vintage.operators.rollup import daily_rollup
-from vintage.schemas import GOLD, SILVER
+from vintage.operators.dedup import latest_readings
+from vintage.schemas import GOLD, LANDING, SILVER
 from pyspark.sql.types import DateType, LongType, StructField, StructType
-from vintage.sources.tables import materialize, read_or_empty
+from vintage.sources import snapshots
+from vintage.sources.tables import materialize, new_work_dir, path_exists, read_or_empty
+from vintage.streaming.ingest import ingest_files
 
 KEYS = ["city", "obs_time"]
 DATE = "obs_date"
@@ -52,24 +55,30 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, StructType(SILVER.fields + [StructField(DATE, DateType())]))
 
 
+def replace_silver(spark: SparkSession, silver: DataFrame, path: str) -> None:
+    """Write ``silver`` as the whole date-partitioned table at ``path``."""
+    _forget_counts(spark, path)
+    write_partitioned(_with_date(silver), path)
+
+
 def replace_gold(spark: SparkSession, silver: DataFrame, gold_path: str, enforce: bool = True) -> DataFrame:
-    """Full refresh: write the rollup of ``silver`` as the gold table at
-    ``gold_path``, gate it (not empty, at most 24 readings a day) and return it.
+    """Full refresh: roll ``silver`` up, gate the result (not empty, at most 24
+    readings a day), make it the gold table at ``gold_path`` and return that.
 
-    The gate report is written to ``<gold_path>_gates``.  With ``enforce`` a
-    failed gate raises; without it the failure is only recorded there.
+    The gate report is kept as the newest snapshot under ``<gold_path>_gates``.
+    With ``enforce`` a failed gate raises and the earlier gold stays; without it
+    the failure is only recorded there.
     """
-    write_partitioned(daily_rollup(silver), gold_path)
-    gold = spark.read.parquet(gold_path).select(*GOLD.fieldNames())
-    report = _saved(quality.gold_checks(gold), f"{gold_path}_gates")
-    if enforce:
-        quality.enforce(report)
-    return gold
+    rows = materialize(daily_rollup(silver), f"{new_work_dir(spark, 'gold')}/gold", spark)
+    _record_gates(quality.gold_checks(rows), f"{gold_path}_gates", enforce)
+    write_partitioned(rows, gold_path)
+    return spark.read.parquet(gold_path).select(*GOLD.fieldNames())
 
 
-def _saved(report: DataFrame, path: str) -> DataFrame:
-    report.write.mode("errorifexists").parquet(path)
-    return report.sparkSession.read.parquet(path)
+def _record_gates(report: DataFrame, root: str, enforce: bool) -> None:
+    report = snapshots.commit(report, root)
+    if enforce:
+        quality.enforce(report)
 
 
 def split_by_reason(rows: DataFrame, clean_path: str, held_path: str) -> tuple[DataFrame, DataFrame]:
@@ -91,11 +100,13 @@ def affected_keys(silver: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _dates_of(df: DataFrame) -> list:
-    return sorted(r[0] for r in df.select(F.col("obs_time").cast("date")).distinct().collect() if r[0] is not None)
+    days = [r[0] for r in df.select(F.col("obs_time").cast("date")).distinct().collect()]
+    return sorted(days, key=lambda day: (day is None, day))
 
 
 def affected_dates(silver: DataFrame, source: DataFrame) -> list:
-    """The dates of the keys the merge will change, as values.  A set of
+    """The dates of the keys the merge will change, as values (None for keys
+    without an hour, which share a partition of their own).  A set of
     calendar days, bounded by the span of the data rather than its volume, so it
     is safe to bring to the Spark driver; as a literal list it prunes date
     partitions when the plan is made.  Silver is first cut to the increment's
@@ -103,16 +114,16 @@ def affected_dates(silver: DataFrame, source: DataFrame) -> list:
     candidates = _dates_of(source)
     if not candidates:
         return []
-    if DATE in silver.columns:
-        silver = silver.filter(F.col(DATE).isin(candidates))
-    else:
-        silver = silver.filter(F.col("obs_time").cast("date").isin(candidates))
+    day = F.col(DATE) if DATE in silver.columns else F.col("obs_time").cast("date")
+    silver = silver.filter(_on_dates(day, candidates))
     return _dates_of(affected_keys(silver, source))
 
 
-def _in_dates(df: DataFrame, dates: list, col: Column | None = None) -> DataFrame:
-    c = F.col(DATE) if col is None else col
-    return df.filter(c.isin(dates)) if dates else df.limit(0)
+def _on_dates(day: Column, dates: list) -> Column:
+    """Whether ``day`` is among ``dates``, which may hold None; never NULL."""
+    known = [d for d in dates if d is not None]
+    found = day.isNotNull() & day.isin(known) if known else F.lit(False)
+    return found | day.isNull() if None in dates else found
 
 
 def _affected(s: DataFrame, silver: DataFrame) -> DataFrame:
@@ -142,37 +153,27 @@ def incremental_gold(
 
     Tables at ``silver_path`` and ``gold_path`` are created by a full refresh
     from ``silver`` when absent.  Gold gates run on the whole would-be gold
-    before anything is overwritten; their report is written to
+    before anything is overwritten; their report is the newest snapshot under
     ``<gold_path>_gates``.  With ``enforce`` a failed gate raises and nothing is
     overwritten; without it the failure is recorded and the refresh proceeds.
+    Gold is written before silver: after a crash between the two, silver still
+    lacks the increment, so the next run finds the same dates again.
     Returns the gold table.
     """
-    from vintage.sources.tables import path_exists
-
     if not path_exists(spark, silver_path):
-        write_partitioned(_with_date(silver), silver_path)
+        replace_silver(spark, silver, silver_path)
     if not path_exists(spark, gold_path):
         write_partitioned(daily_rollup(silver), gold_path)
-    published = read_silver(spark, silver_path)
-    gold = spark.read.parquet(gold_path)
+    scratch = new_work_dir(spark, "incremental-gold")
+    dates, merged = _merge_affected(spark, silver_path, source, f"{scratch}/silver")
+    regold = materialize(daily_rollup(merged), f"{scratch}/gold", spark)
 
-    source = materialize(source.select(*SILVER.fieldNames()), f"{gold_path}.pending-source", spark)
-    dates = affected_dates(published, source)
-    # Only the affected date partitions are read and merged.
-    target = _in_dates(published, dates).drop(DATE)
-    incoming = _in_dates(source, dates, F.col("obs_time").cast("date"))
-    merged_path = f"{gold_path}.pending-silver"
-    merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), merged_path, spark)
-    regold_path = f"{gold_path}.pending-gold"
-    regold = materialize(daily_rollup(merged), regold_path, spark)
-
-    would_be = gold.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull()).unionByName(regold.select(*gold.columns))
-    report = _saved(quality.gold_checks(would_be), f"{gold_path}_gates")
-    if enforce:
-        quality.enforce(report)
+    gold = spark.read.parquet(gold_path)
+    would_be = gold.filter(~_on_dates(F.col(DATE), dates)).unionByName(regold.select(*gold.columns))
+    _record_gates(quality.gold_checks(would_be), f"{gold_path}_gates", enforce)
 
-    write_partitioned(merged, silver_path, dates_only=True)
     write_partitioned(regold, gold_path, dates_only=True)
+    publish_silver(spark, silver_path, f"{scratch}/silver")
     return spark.read.parquet(gold_path).select(*GOLD.fieldNames())
 
 
@@ -221,52 +222,98 @@ def stats_root(published_path: str) -> str:
     return f"{published_path.rstrip('/')}_stats"
 
 
-def merge_and_gate(
-    spark: SparkSession, published_path: str, source: DataFrame, scratch_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Merge ``source`` into the silver table at ``published_path`` (created empty
-    when absent) as a would-be table, and gate the whole would-be table.
+_STATS_SCHEMA = StructType(
+    [StructField(DATE, DateType())] + [StructField(c, LongType()) for c in STATS_COLUMNS]
+)
 
-    The affected dates' merged rows are written to ``scratch_path``, and the
-    per-date gate counts of the would-be table to ``<scratch_path>.stats``;
-    nothing is published here.  The counts of untouched dates come from the
-    statistics kept beside the published table (computed once when missing),
-    so only the affected dates are scanned.  Returns ``(would_be, report)``.
-    """
-    from vintage.sources import snapshots
-    from vintage.sources.tables import path_exists
 
+def _kept_counts(spark: SparkSession, published_path: str) -> DataFrame:
+    """Per-date gate counts of the published silver, taken from the table itself
+    when none are kept or a write of the table did not finish."""
+    kept = snapshots.current(spark, stats_root(published_path), _STATS_SCHEMA)
+    return date_stats(read_silver(spark, published_path)) if kept.isEmpty() else kept
+
+
+def _forget_counts(spark: SparkSession, published_path: str) -> None:
+    """Make an empty snapshot the newest counts, so that none outlive the rows
+    they were taken from."""
+    if path_exists(spark, stats_root(published_path)):
+        snapshots.commit(spark.createDataFrame([], _STATS_SCHEMA), stats_root(published_path))
+
+
+def _merge_affected(
+    spark: SparkSession, published_path: str, source: DataFrame, scratch_path: str
+) -> tuple[list, DataFrame]:
+    """Merge ``source`` into the affected dates of the published silver, writing
+    their rows to ``scratch_path`` and the per-date gate counts of the whole
+    would-be table to ``<scratch_path>.stats``.  Returns the dates and the rows."""
     published = read_silver(spark, published_path)
     source = materialize(source.select(*SILVER.fieldNames()), f"{scratch_path}.source", spark)
     dates = affected_dates(published, source)
-    target = _in_dates(published, dates).drop(DATE)
-    incoming = _in_dates(source, dates, F.col("obs_time").cast("date"))
+    target = published.filter(_on_dates(F.col(DATE), dates)).drop(DATE)
+    incoming = source.filter(_on_dates(F.col("obs_time").cast("date"), dates))
     merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), scratch_path, spark)
-    untouched = published.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull())
-    would_be = untouched.unionByName(merged.select(*untouched.columns))
+    kept = _kept_counts(spark, published_path).filter(~_on_dates(F.col(DATE), dates))
+    materialize(kept.unionByName(date_stats(merged)), f"{scratch_path}.stats", spark)
+    return dates, merged
 
-    kept_root = stats_root(published_path)
-    if path_exists(spark, kept_root):
-        kept = snapshots.current(spark, kept_root, _STATS_SCHEMA)
-    else:
-        kept = date_stats(published)
-    kept = kept.filter(~F.col(DATE).isin(dates) | F.col(DATE).isNull())
-    stats = materialize(kept.unionByName(date_stats(merged)), f"{scratch_path}.stats", spark)
-    return would_be, report_from_stats(stats)
 
+def merge_and_gate(
+    spark: SparkSession, published_path: str, source: DataFrame, scratch_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge ``source`` into the silver table at ``published_path`` (created empty
+    when absent) as a would-be table, and gate the whole would-be table.
 
-_STATS_SCHEMA = StructType(
-    [StructField(DATE, DateType())] + [StructField(c, LongType()) for c in STATS_COLUMNS]
-)
+    The affected dates' merged rows are written to ``scratch_path``; nothing is
+    published here.  The counts of untouched dates come from the statistics kept
+    beside the published table (computed once when missing), so only the
+    affected dates are scanned.  Returns ``(would_be, report)``.
+    """
+    dates, merged = _merge_affected(spark, published_path, source, scratch_path)
+    untouched = read_silver(spark, published_path).filter(~_on_dates(F.col(DATE), dates))
+    would_be = untouched.unionByName(merged.select(*untouched.columns))
+    return would_be, report_from_stats(spark.read.parquet(f"{scratch_path}.stats"))
 
 
 def publish_silver(spark: SparkSession, published_path: str, scratch_path: str) -> None:
     """Overwrite the affected dates of the published silver with the scratch rows,
     then record the would-be table's per-date gate counts as the published
-    table's statistics."""
-    from vintage.sources import snapshots
-
+    table's statistics.  The earlier counts are dropped first, so a crash in
+    between leaves none rather than wrong ones."""
     pending = spark.read.parquet(scratch_path)
     if not pending.isEmpty():
+        _forget_counts(spark, published_path)
         write_partitioned(pending, published_path, dates_only=True)
     snapshots.commit(spark.read.parquet(f"{scratch_path}.stats"), stats_root(published_path))
+
+
+def landing_to_silver(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    enforce: bool = True,
+    max_files_per_trigger: int | None = None,
+    source_root: str | None = None,
+) -> DataFrame:
+    """Load every unseen landing file into ``<root>/bronze`` and merge bronze's
+    newest readings into ``<root>/silver`` behind the silver gates.
+
+    The gate report is the newest snapshot under ``<root>/silver_gates``.  With
+    ``enforce`` a failed gate raises and silver stays as it was.  All of bronze
+    is compared, so a run that stopped after loading is made up for by the next.
+    Returns the silver table."""
+    bronze, silver = f"{root}/bronze", f"{root}/silver"
+    ingest_files(spark, landing, bronze, f"{root}/checkpoints/bronze", LANDING, max_files_per_trigger, source_root)
+    pending = f"{new_work_dir(spark, 'silver')}/silver"
+    _, report = merge_and_gate(spark, silver, latest_readings(spark.read.parquet(bronze)), pending)
+    _record_gates(report, f"{silver}_gates", enforce)
+    publish_silver(spark, silver, pending)
+    return read_silver(spark, silver).select(*SILVER.fieldNames())
+
+
+def landing_to_gold(spark: SparkSession, landing: str, root: str, enforce: bool = True, **files) -> DataFrame:
+    """New landing files through bronze and silver (see ``landing_to_silver``) to a
+    rebuilt ``<root>/gold``; with ``enforce`` the first failed gate stops the run.
+    Returns the gold table."""
+    silver = landing_to_silver(spark, landing, root, enforce, **files)
+    return replace_gold(spark, silver, f"{root}/gold", enforce)
