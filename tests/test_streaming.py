@@ -79,3 +79,20 @@ def test_file_quality_counted_once(spark, tmp_path):
         quality_stream.stream_file_quality(spark, land, f"{root}/q", f"{root}/cp", 1, source_root=root)
     got = {r["landing_file"]: tuple(r)[1:] for r in spark.read.parquet(f"{root}/q").drop("batch").collect()}
     assert got == {"/landing/f/batch_1": (3, 1, 1, 1), "/landing/f/batch_2": (2, 0, 1, 1)}
+
+
+def test_readings_without_an_hour_survive_later_batches(spark, tmp_path):
+    import datetime as dt
+
+    from vintage.schemas import LANDING
+    from vintage.streaming import merge_stream
+
+    def merge(batch_id, *rows):
+        stamped = [(city, hour, f'{{"temperature_2m": {t}}}', dt.datetime(2020, 1, 5 + batch_id)) for city, hour, t in rows]
+        merge_stream.merge_batch(spark, spark.createDataFrame(stamped, LANDING), batch_id, f"{tmp_path}/state", f"{tmp_path}/gold")
+
+    merge(0, ("A", None, 1.0))
+    merge(1, ("B", None, 2.0), ("B", dt.datetime(2020, 1, 1), 3.0))
+    silver = merge_stream.read_state_silver(spark, f"{tmp_path}/state").collect()
+    assert sorted(r["temperature_c"] for r in silver) == [1.0, 2.0, 3.0]
+    assert sorted(r["avg_temp_c"] for r in merge_stream.read_gold(spark, f"{tmp_path}/gold").collect()) == [1.0, 2.0, 3.0]

@@ -115,11 +115,11 @@ def affected_dates(silver: DataFrame, source: DataFrame) -> list:
     if not candidates:
         return []
     day = F.col(DATE) if DATE in silver.columns else F.col("obs_time").cast("date")
-    silver = silver.filter(_on_dates(day, candidates))
+    silver = silver.filter(on_dates(day, candidates))
     return _dates_of(affected_keys(silver, source))
 
 
-def _on_dates(day: Column, dates: list) -> Column:
+def on_dates(day: Column, dates: list) -> Column:
     """Whether ``day`` is among ``dates``, which may hold None; never NULL."""
     known = [d for d in dates if d is not None]
     found = day.isNotNull() & day.isin(known) if known else F.lit(False)
@@ -169,7 +169,7 @@ def incremental_gold(
     regold = materialize(daily_rollup(merged), f"{scratch}/gold", spark)
 
     gold = spark.read.parquet(gold_path)
-    would_be = gold.filter(~_on_dates(F.col(DATE), dates)).unionByName(regold.select(*gold.columns))
+    would_be = gold.filter(~on_dates(F.col(DATE), dates)).unionByName(regold.select(*gold.columns))
     _record_gates(quality.gold_checks(would_be), f"{gold_path}_gates", enforce)
 
     write_partitioned(regold, gold_path, dates_only=True)
@@ -250,10 +250,10 @@ def _merge_affected(
     published = read_silver(spark, published_path)
     source = materialize(source.select(*SILVER.fieldNames()), f"{scratch_path}.source", spark)
     dates = affected_dates(published, source)
-    target = published.filter(_on_dates(F.col(DATE), dates)).drop(DATE)
-    incoming = source.filter(_on_dates(F.col("obs_time").cast("date"), dates))
+    target = published.filter(on_dates(F.col(DATE), dates)).drop(DATE)
+    incoming = source.filter(on_dates(F.col("obs_time").cast("date"), dates))
     merged = materialize(_with_date(merge_newer(target, incoming, KEYS, "ingested_at")), scratch_path, spark)
-    kept = _kept_counts(spark, published_path).filter(~_on_dates(F.col(DATE), dates))
+    kept = _kept_counts(spark, published_path).filter(~on_dates(F.col(DATE), dates))
     materialize(kept.unionByName(date_stats(merged)), f"{scratch_path}.stats", spark)
     return dates, merged
 
@@ -270,7 +270,7 @@ def merge_and_gate(
     affected dates are scanned.  Returns ``(would_be, report)``.
     """
     dates, merged = _merge_affected(spark, published_path, source, scratch_path)
-    untouched = read_silver(spark, published_path).filter(~_on_dates(F.col(DATE), dates))
+    untouched = read_silver(spark, published_path).filter(~on_dates(F.col(DATE), dates))
     would_be = untouched.unionByName(merged.select(*untouched.columns))
     return would_be, report_from_stats(spark.read.parquet(f"{scratch_path}.stats"))
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.functions.payload import with_metrics
 from vintage.operators.dedup import newest_per_key
 from vintage.operators.rollup import daily_rollup
+from vintage.plans.refresh import on_dates
 from vintage.schemas import GOLD, SILVER
 from vintage.sources.tables import path_exists
 from vintage.streaming.ingest import landing_stream
@@ -45,6 +46,11 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _same_day(rows: DataFrame, touched: DataFrame) -> Column:
+    """Equal station and date, where NULL equals NULL."""
+    return rows["city"].eqNullSafe(touched["city"]) & rows[DATE].eqNullSafe(touched[DATE])
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -61,11 +67,12 @@ def merge_batch(
     try:
         # The touched dates are calendar days: few, and bounded by the span of the
         # data, so they come back as values and prune partitions as literals.
-        dates = sorted(r[0] for r in newest.select(DATE).distinct().collect() if r[0] is not None)
+        # Readings without an hour share a partition of their own, here None.
+        dates = [r[0] for r in newest.select(DATE).distinct().collect()]
         if not dates:
             return
         if path_exists(spark, state_path):
-            current = spark.read.parquet(state_path).filter(F.col(DATE).isin(dates)).select(*STATE_COLUMNS, DATE)
+            current = spark.read.parquet(state_path).filter(on_dates(F.col(DATE), dates)).select(*STATE_COLUMNS, DATE)
             merged_in = current.unionByName(newest)
         else:
             merged_in = newest
@@ -75,14 +82,11 @@ def merge_batch(
         if gold_path is None:
             return
         touched = newest.select("city", DATE).distinct()
-        readings = with_metrics(merged.join(touched, ["city", DATE], "left_semi"))
+        readings = with_metrics(merged.join(touched, _same_day(merged, touched), "left_semi"))
         regold = daily_rollup(readings)
         if path_exists(spark, gold_path):
-            kept = (
-                spark.read.parquet(gold_path)
-                .filter(F.col(DATE).isin(dates))
-                .join(touched, ["city", DATE], "left_anti")
-            )
+            gold = spark.read.parquet(gold_path).filter(on_dates(F.col(DATE), dates))
+            kept = gold.join(touched, _same_day(gold, touched), "left_anti")
             regold = kept.select(*GOLD.fieldNames()).unionByName(regold)
         _overwrite_dates(_stage(regold, f"{state_path}.pending/{run}/{batch_id}/gold"), gold_path)
     finally:
