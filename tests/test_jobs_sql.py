@@ -61,6 +61,9 @@ PAIRS = [
     (landing.feed_health, landing.FEED_HEALTH_SQL),
     (landing.station_outages, landing.STATION_OUTAGES_SQL),
     (serving.run_report, serving.RUN_REPORT_SQL),
+    (landing.reading_history, landing.READING_HISTORY_SQL),
+    (landing.bronze_compaction, landing.BRONZE_COMPACTION_SQL),
+    (fetch.forecast_verification, fetch.FORECAST_VERIFICATION_SQL),
 ]
 
 

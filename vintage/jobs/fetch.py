@@ -16,6 +16,7 @@ from vintage.functions.timeparse import ntz
 from vintage.jobs import sqlparts as q
 from vintage.operators import extract
 from vintage.operators.dedup import newest_per_key
+from vintage.operators.forecasts import forecast_errors, observations
 from vintage.operators.history import replay_upserts
 from vintage.operators.merge import upsert_changed
 from vintage.operators.quality import write_constraint_violation
@@ -241,3 +242,27 @@ def staging_upsert(spark: SparkSession, base: str, run_ts: str = STAGING_RUN_TS)
         compare=list(SILVER_METRICS),
     )
     return out.select(*KEYS, "payload", "ingested_at")
+
+
+def forecast_verification(spark: SparkSession, base: str) -> DataFrame:
+    """How far forecasts were off, per station, metric and lead time."""
+    forecasts = extract.forecast_hours(kept_responses(spark, base))
+    return forecast_errors(forecasts, observations(read_table(spark, base, "landed_readings")))
+
+
+_FORECAST_PAIRS = " UNION ALL ".join(
+    f"SELECT city, '{m}' AS metric, lead_hours, {k}[i] AS forecast, {m} AS observed FROM j"
+    for k, m in zip(PAYLOAD_KEYS, SILVER_METRICS)
+)
+FORECAST_VERIFICATION_SQL = f"""
+WITH f AS (SELECT *, ts AS obs_time, CAST(ceil(date_diff('microsecond', requested_at, ts) / 3600000000.0) AS INTEGER) AS lead_hours
+           FROM ({q.exploded_hours()}) WHERE NOT bad AND ts > requested_at),
+o AS {q.latest('(SELECT * FROM landed_readings WHERE ingested_at >= obs_time)')},
+j AS (SELECT f.*, {", ".join(f"o.{m}" for m in SILVER_METRICS)} FROM f JOIN o ON f.city = o.city AND f.obs_time = o.obs_time),
+p AS (SELECT *, CAST(CAST(forecast AS DECIMAL(24,8)) - CAST(observed AS DECIMAL(24,8)) AS DOUBLE) AS error
+      FROM ({_FORECAST_PAIRS})
+      WHERE NOT isnan(forecast) AND NOT isnan(observed)
+        AND (metric <> 'temperature_c' OR (forecast BETWEEN -90 AND 60 AND observed BETWEEN -90 AND 60)))
+SELECT city, metric, lead_hours, count(*) AS pairs, {q.mean('error', 2)} AS bias, {q.mean('abs(error)', 2)} AS mean_abs_error
+FROM p GROUP BY city, metric, lead_hours
+"""

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from vintage.jobs import sqlparts as q
 from vintage.operators import anomalies, approx, audit
 from vintage.operators.dedup import latest_readings
-from vintage.sources.tables import read_table
+from vintage.operators.periods import reading_periods
+from vintage.plans.compact import compact_bronze
+from vintage.schemas import SILVER_METRICS
+from vintage.sources.tables import new_work_dir, read_table
 
 
 def _landed(spark: SparkSession, base: str) -> DataFrame:
@@ -300,3 +303,33 @@ SELECT city, obs_time + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS g
   CAST((epoch_us(nxt) - epoch_us(obs_time)) / 3600000000 - 1 AS BIGINT) AS missing_hours
 FROM n WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(obs_time)) / 3600000000 - 1 >= 6
 """
+
+
+def reading_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading with the periods in which its values were current."""
+    return reading_periods(_landed(spark, base))
+
+
+READING_HISTORY_SQL = f"""
+WITH v AS (SELECT city, obs_time, ingested_at, max(payload) AS payload
+           FROM landed_readings WHERE ingested_at IS NOT NULL GROUP BY ALL),
+p AS (SELECT city, obs_time, {q.metrics()}, ingested_at FROM v),
+c AS (SELECT *, row_number() OVER w = 1
+        OR {" OR ".join(f"lag({m}) OVER w IS DISTINCT FROM {m}" for m in SILVER_METRICS)} AS starts
+      FROM p WINDOW w AS (PARTITION BY city, obs_time ORDER BY ingested_at))
+SELECT city, obs_time, {", ".join(SILVER_METRICS)}, ingested_at AS valid_from,
+  lead(ingested_at) OVER (PARTITION BY city, obs_time ORDER BY ingested_at) AS valid_to
+FROM c WHERE starts
+"""
+
+
+def bronze_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze rewritten into few files without repeats; every version stays."""
+    bronze = _landed(spark, base).withColumnRenamed("landing_file", "_source_file")
+    return compact_bronze(bronze, f"{new_work_dir(spark, 'compaction')}/bronze")
+
+
+BRONZE_COMPACTION_SQL = """
+SELECT city, obs_time, payload, ingested_at, min(landing_file) AS _source_file
+FROM landed_readings GROUP BY city, obs_time, payload, ingested_at
+"""

@@ -100,20 +100,20 @@ def response_outcomes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def unzip_series(decoded: DataFrame, failed: Column | None = None) -> DataFrame:
-    """One reading row per kept hour of every response that does not fail:
-    ``obs_time`` from the i-th time, each metric from the i-th element of its
-    array; hours after ``requested_at`` are dropped (equal is kept), extra array
-    elements are ignored.  ``failed`` may add conditions that discard a whole
-    response (such as an unknown station)."""
+def _hours(decoded: DataFrame, failed: Column | None = None) -> DataFrame:
+    """One row per time of every response that does not fail, whatever the hour:
+    ``obs_time`` from the i-th time, each metric from the i-th element of its array."""
     bad = ~F.col("ok") | _coverage_failure(F.col("time"), F.col("requested_at"))
     if failed is not None:
         bad = bad | failed
-    good = decoded.filter(~bad)
-    exploded = good.select(
+    exploded = decoded.filter(~bad).select(
         "response_id", "city", "requested_at", *PAYLOAD_KEYS, F.posexplode("time").alias("_i", "_t")
-    ).withColumn("obs_time", parse_hour(F.col("_t")))
-    return exploded.filter(F.col("obs_time") <= F.col("requested_at")).select(
+    )
+    return exploded.withColumn("obs_time", parse_hour(F.col("_t")))
+
+
+def _values(hours: DataFrame) -> DataFrame:
+    return hours.select(
         "response_id",
         "city",
         "requested_at",
@@ -122,6 +122,20 @@ def unzip_series(decoded: DataFrame, failed: Column | None = None) -> DataFrame:
     )
 
 
+def unzip_series(decoded: DataFrame, failed: Column | None = None) -> DataFrame:
+    """One reading row per kept hour of every response that does not fail; hours
+    after ``requested_at`` are dropped (equal is kept), extra array elements are
+    ignored.  ``failed`` may add conditions that discard a whole response (such as
+    an unknown station)."""
+    return _values(_hours(decoded, failed).filter(F.col("obs_time") <= F.col("requested_at")))
+
+
+def forecast_hours(decoded: DataFrame) -> DataFrame:
+    """The hours that ``unzip_series`` drops: those after ``requested_at``.  A metric
+    array that ends before such an hour gives NULL."""
+    return _values(_hours(decoded).filter(F.col("obs_time") > F.col("requested_at")))
+
+
 def with_payload(readings: DataFrame, key_order=STORED_KEY_ORDER) -> DataFrame:
     """Add ``payload``: a JSON object with exactly the four metric keys, null
     values written as null."""
