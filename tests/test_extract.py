@@ -15,7 +15,7 @@ def _body(times, **arrays):
             if arrays[k] is not None:
                 hourly[k] = arrays[k]
         else:
-            hourly[k] = [{"temperature_2m": 20.0, "relative_humidity_2m": 50.0, "precipitation": 0.0, "wind_speed_10m": 10.0}[k]] * len(times)
+            hourly[k] = [{"temperature_2m": -3.5, "relative_humidity_2m": 77.0, "precipitation": 0.4, "wind_speed_10m": 22.5}[k]] * len(times)
     return json.dumps({"latitude": 1.0, "longitude": 2.0, "hourly": hourly})
 
 
@@ -29,19 +29,25 @@ def _unzip(spark, bodies):
     return df.orderBy("response_id", "obs_time").collect()
 
 
-def test_past_kept_future_dropped(spark):
-    rows = _unzip(spark, [_body(["2024-01-01T10:00", "2024-01-01T14:00"])])
-    assert [(r["city"], r["obs_time"]) for r in rows] == [("City0", dt.datetime(2024, 1, 1, 10))]
-
-
-def test_payload_has_exactly_four_keys(spark):
-    df = extract.with_payload(extract.unzip_series(extract.decode_responses(_responses(spark, [_body(["2024-01-01T11:00"])]))))
-    payload = json.loads(df.first()["payload"])
-    assert set(payload) == set(PAYLOAD_KEYS)
-
-
-def test_all_future_gives_no_rows(spark):
-    assert _unzip(spark, [_body(["2024-01-01T17:00"])]) == []
+def test_a_two_day_series_is_cut_at_the_request(spark):
+    days = [dt.datetime(2025, 2, 10) + dt.timedelta(hours=h) for h in range(48)]
+    body = _body([f"{t:%Y-%m-%dT%H:%M}" for t in days], wind_speed_10m=[h / 4 for h in range(48)])
+    asked = [dt.datetime(2025, 2, 11, 6, 59), dt.datetime(2025, 2, 11, 7), dt.datetime(2025, 2, 9, 23, 30)]
+    responses = spark.createDataFrame([(i, "Fenby", at, 200, body) for i, at in enumerate(asked)], SCHEMA)
+    decoded = extract.decode_responses(responses)
+    for cut, keep in ((extract.unzip_series, lambda t, at: t <= at), (extract.forecast_hours, lambda t, at: t > at)):
+        rows = cut(decoded).collect()
+        expected = {(i, t, h / 4) for i, at in enumerate(asked) for h, t in enumerate(days) if keep(t, at)}
+        assert {(r["response_id"], r["obs_time"], r["wind_speed_10m"]) for r in rows} == expected
+        assert len(rows) == len(expected)
+
+
+def test_payload_holds_the_metrics_and_nothing_else(spark):
+    body = _body(["2024-01-01T03:00"], precipitation=[None], relative_humidity_2m=[81])
+    rows = extract.with_payload(extract.unzip_series(extract.decode_responses(_responses(spark, [body]))))
+    payload = json.loads(rows.first()["payload"])
+    assert sorted(payload) == sorted(PAYLOAD_KEYS)
+    assert (payload["precipitation"], payload["relative_humidity_2m"]) == (None, 81)
 
 
 def test_edge_cases(spark):
