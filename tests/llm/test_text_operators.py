@@ -70,6 +70,17 @@ def test_quality_rejects_tables_and_shouting_and_keeps_prose(spark):
     assert [r.doc_id for r in quality.keep_good(docs).collect()] == [1]
 
 
+def test_quality_rejects_short_documents_that_are_partly_a_table(spark):
+    text = prose(random.Random(4), 145).translate(str.maketrans("0123456789", "aeioulmnrt")).split()
+    mixed = " ".join(text[:92]) + "\n" + " | ".join(text[92:])
+    docs = spark.createDataFrame([(1, " ".join(text), "en"), (2, mixed, "en")], "doc_id int, text string, lang string")
+    found = {r.doc_id: r.quality for r in quality.judge(docs).collect()}
+    # The distances alone would let it pass.
+    assert found[2].char_distance < quality.Rules().max_char_distance and found[2].word_distance is None
+    assert not found[2].base_failed
+    assert found[1].kept and not found[2].kept
+
+
 def test_repeated_lines_go_everywhere(docs, rows):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))

@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class, and how often it
 uses the commonest words of its language.  Each is compared with the reference
 histogram of that language by the Jensen-Shannon distance (0 equal, 1 disjoint).
 Tables, shouting and symbol soup lie far from the reference; ordinary prose of
-any topic lies close to it.
+any topic lies close to it.  Short texts scatter widely, so a table with some prose
+around it can lie as close as good prose; its many symbols per word give it away.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ class Rules:
 
     min_words: documents with fewer words fail outright.
     max_repeated: percent of words that may lie in repeated three-word windows.
+    max_symbols: symbols (``#*$%&|<>``) accepted per hundred words.
     max_char_distance, max_word_distance: largest accepted distances.
     min_chars_compared, min_words_compared: a histogram over fewer items is too
     noisy to judge by and is ignored.
@@ -59,6 +61,7 @@ class Rules:
 
     min_words: int = 50
     max_repeated: int = 50
+    max_symbols: int = 20
     max_char_distance: float = 0.22
     max_word_distance: float = 0.29
     min_chars_compared: int = 200
@@ -175,6 +178,7 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     ).withColumn("_q_far_words", F.when(n_words >= rules.min_words_compared, word_distance))
     repeated = F.col("_q_repeated")
     failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeated * n_words)
+    few_symbols = 100 * symbols <= rules.max_symbols * n_words
     close = (F.coalesce("_q_far_chars", F.lit(0.0)) <= rules.max_char_distance) & (
         F.coalesce("_q_far_words", F.lit(0.0)) <= rules.max_word_distance
     )
@@ -185,7 +189,7 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
         failed.alias("base_failed"),
-        (~failed & close).alias("kept"),
+        (~failed & few_symbols & close).alias("kept"),
         F.col("_q_far_chars").alias("char_distance"),
         F.col("_q_far_words").alias("word_distance"),
     )
