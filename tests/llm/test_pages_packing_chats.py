@@ -34,6 +34,19 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Tale {i} of the number {i * 3}" for i in range(5)}
 
 
+def test_a_notice_is_found_wherever_its_host_repeats_it(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES", 2)
+    notice = "<div>this shop is closed on all public holidays until the end of June</div>"
+    rows = [(i, f"http://c.org/{i}", f"{notice if i % 3 == 0 else ''}<div>Tale {i} of the number {i * 3}</div>") for i in range(12)]
+    # The only page of its host without an article, and one with an article beside the notice.
+    rows += [(20, "http://d.org/1", f"{notice}<div>Tale of one</div>"), (21, "http://d.org/2", f"{notice}<article>Two</article>")]
+    # Nothing is repeated within this host.
+    rows += [(30, "http://e.org/1", notice)]
+    found = extraction.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    expected = {i: f"Tale {i} of the number {i * 3}" for i in range(12)} | {20: "Tale of one", 21: "Two", 30: notice[5:-6]}
+    assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
+
+
 def test_repeated_runs_match_brute_force():
     rng = random.Random(2)
     pages = [[[rng.choice("ab") for _ in range(rng.randrange(30))] for _ in range(3)] for _ in range(4)]
