@@ -174,6 +174,18 @@ def test_multiset_hash_ignores_order_and_adds_up(spark):
     assert got.near > 0.55 and got.far < 0.35
 
 
+def test_likeness_holds_for_very_repetitive_texts(spark):
+    rows = [("whole", "again\n" * 40_000), ("part", "again\n" * 27_000)]
+    found = multiset_hash.fingerprints(spark.createDataFrame(rows, "name string, text string"))
+    one = found.groupBy().pivot("name", ["whole", "part"]).agg(F.first("fingerprint"))
+    got = one.select(
+        multiset_hash.likeness(F.col("whole"), F.col("part")).alias("near"),
+        (multiset_hash.remove(multiset_hash.combine(F.col("whole"), F.col("part")), F.col("part")) == F.col("whole")).alias("same"),
+        F.length(multiset_hash.digits(F.col("whole"))).alias("digits"),
+    ).first()
+    assert got.near > 0.85 and got.same and got.digits == 128 * 8
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.judge(none).count() == 0

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from vintage.llm.text import let, windows, words
 
 #: Coordinates of a fingerprint, 64 from each hash, and the modulus they wrap at.
+#: No single text has enough words to wrap, so likeness holds for repetitive ones too.
 HASHES = 2
-MODULUS = 1 << 16
+MODULUS = 1 << 32
 
 
 def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -52,17 +53,17 @@ def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
 
 def _wrap(x: Column) -> Column:
     half = MODULUS // 2
-    return (F.pmod(x + half, F.lit(MODULUS)) - half).cast("smallint")
+    return (F.pmod(x + half, F.lit(MODULUS)) - half).cast("int")
 
 
 def combine(a: Column, b: Column) -> Column:
     """Fingerprint of the paragraphs of both texts."""
-    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") + y))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("long") + y))
 
 
 def remove(a: Column, b: Column) -> Column:
     """Fingerprint of the first text without the paragraphs of the second."""
-    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") - y))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("long") - y))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -82,5 +83,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def digits(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal text, four digits per coordinate."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("int"), F.lit(MODULUS))), 4, "0")), "")
+    """A fingerprint as hexadecimal text, eight digits per coordinate."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("long"), F.lit(MODULUS))), 8, "0")), "")
