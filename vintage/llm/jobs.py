@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm import extraction, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
+from vintage.llm.periodic_runs import periodic_runs
 from vintage.llm.text import word_count
 from vintage.sources.tables import materialize, new_work_dir, read_table
 
@@ -88,3 +89,23 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     texts = extraction.main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs its text has, the longest one, and digests of
+    all runs and of the text without repetitions."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Of equally long runs the first counts, then the one with the smallest period.
+    ranked = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    longest = F.array_max(ranked)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
