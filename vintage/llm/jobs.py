@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import extraction, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
+from vintage.llm import extraction, licenses, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
 from vintage.llm.periodic_runs import periodic_runs
 from vintage.llm.text import word_count
 from vintage.sources.tables import materialize, new_work_dir, read_table
@@ -109,3 +109,31 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def license_marks(spark: SparkSession, base: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return license_report(docs, licenses.build_index(docs))
+
+
+def license_report(docs: DataFrame, index: licenses.Index) -> DataFrame:
+    """Per document: places of the phrases that decide by themselves, their labels, all
+    labels, and how complete the most complete notice is."""
+    phrases = [mark.label for mark in licenses.PHRASES]
+    found = docs.select("doc_id", licenses.scan(F.col("text"), index).alias("found")).select("doc_id", "found.*")
+    by_phrase = F.filter("places", lambda place: place.label.isin(phrases))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{places}.label"))), ",")
+
+    return found.withColumn("by_phrase", by_phrase).select(
+        "doc_id",
+        "n_words",
+        F.size("by_phrase").cast("long").alias("n_base"),
+        F.array_min("by_phrase.start").alias("first_word"),
+        F.array_max("by_phrase.start").alias("last_word"),
+        labels("by_phrase").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
+    )
