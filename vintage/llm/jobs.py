@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import extraction, licenses, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
+from vintage.llm import collocations, extraction, licenses, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
 from vintage.llm.periodic_runs import periodic_runs
 from vintage.llm.text import word_count
 from vintage.sources.tables import materialize, new_work_dir, read_table
@@ -137,3 +137,8 @@ def license_report(docs: DataFrame, index: licenses.Index) -> DataFrame:
         labels("places").alias("labels"),
         F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
     )
+
+
+def strongest_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language over all documents."""
+    return collocations.collocations(read_table(spark, base, "documents"), min_count=30, percent=80, most=2000)
