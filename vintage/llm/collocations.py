@@ -7,8 +7,10 @@ border proves frequent, longer phrases that contain it may have been missed, so
 further pass counts these, until no border phrase is frequent any more.  A poor sample
 costs passes, never results.
 
-The tasks know the proposed phrases as bits in a table sized by their number, up to
-``MOST_BITS``.  Two phrases that share a bit only make a pass count more.
+These passes know phrases by 64-bit codes, which keeps their shuffles small.  A last pass
+spells the frequent ones out and counts them by their text.  The tasks look phrases up in
+a table of bits sized by their number, up to ``MOST_BITS``.  Phrases that share a code or
+a bit only make a pass count more.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ MAX_WORDS = 4
 #: Bits of the largest table of proposed phrases, a power of two: 128 MB.
 MOST_BITS = 1 << 30
 #: Bytes of text that one task counts at a time.
-PORTION = 24 << 20
+PORTION = 12 << 20
 
 #: Lower case for A-Z; every character that ends a piece becomes a full stop.
 _PLAIN = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in bytes(range(256)).lower())
+#: Codes that agree in all but this many bits travel together: 16,384 blocks.
+_BLOCK_SHIFT = np.uint64(64 - 14)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,54 +107,104 @@ def _to_bits(codes: DataFrame, n_bits: int) -> np.ndarray:
     return bits
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes of all runs of words that could be part of a longer phrase, with counts."""
-    for _, words in _by_language(batches):
-        for m in range(1, MAX_WORDS):
-            codes, counts = np.unique(words.codes[m][words.within[m]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    opens = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, np.int64)
+    return codes[opens], np.add.reduceat(counts[order], opens) if len(opens) else counts
 
 
-_COUNTED = "lang string, phrase string, size int, code long, proposed boolean, n long"
+def _code_counts(
+    docs: DataFrame, longest: int, least: float, proposed: np.ndarray | None = None, before: np.ndarray | None = None
+) -> DataFrame:
+    """Phrases of up to ``longest`` words that occur at least ``least`` times: ``code``
+    and ``size``, and whether they were ``proposed``.
 
+    With a table of ``proposed`` phrases, only these and their border count: a phrase
+    belongs to one or the other if its two longest parts are proposed.  Phrases that
+    were counted with the table ``before`` are left out.
 
-def _count_pass(docs: DataFrame, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts of the proposed phrases and their border.
-
-    ``before`` holds what the pass before this one had proposed; phrases that it
-    counted are left out.  A row of size 0 has the number of all words of a language.
+    Tasks exchange sorted codes in blocks of neighbouring ones, which are far smaller
+    and faster to add up than a row per phrase.
     """
     tables = docs.sparkSession.sparkContext.broadcast((proposed, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new, old = tables.value
-        for lang, words in _by_language(batches):
-
-            def rows(m: int, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-                same = [pa.array([value] * len(counts), kind) for value, kind in ((lang, pa.string()), (m, pa.int32()))]
-                known = pa.array(_has(new, codes))
-                columns = [same[0], phrases.cast(pa.string()), same[1], pa.array(codes.view(np.int64)), known, pa.array(counts)]
-                return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "code", "proposed", "n"])
-
-            if old is None:
-                yield rows(0, pa.array([""]), np.zeros(1, np.uint64), np.array([words.within[1].sum()]))
-            for m in range(1, MAX_WORDS + 1):
+        for _, words in _by_language(batches):
+            for m in range(1 if old is None else 2, longest + 1):
                 chosen = words.within[m]
-                if m > 1:
+                if new is not None and m > 1:
                     parts = _has(new, words.codes[m - 1])
                     chosen = chosen & parts[:-1] & parts[1:]
                 if old is not None:
-                    if m == 1:
-                        continue
                     parts = _has(old, words.codes[m - 1])
                     chosen = chosen & ~(parts[:-1] & parts[1:])
-                at = np.flatnonzero(chosen)
-                if len(at):
-                    first, counts = words.distinct(at, m)
-                    yield rows(m, words.phrases(first, m), words.codes[m][first], counts)
+                # The lowest two bits tell the number of words.
+                codes, counts = np.unique(words.codes[m][chosen] << np.uint64(2) | np.uint64(m - 1), return_counts=True)
+                block = (codes >> _BLOCK_SHIFT).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+                if not len(codes):
+                    continue
+                columns = [
+                    pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 8).astype(np.int32)), pa.py_buffer(x)])
+                    for x in (codes, counts.astype(np.int64))
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(block[cuts[:-1]]), *columns], names=["block", "codes", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks arrive in order; the last one of a batch may go on in the next."""
+        new, _ = tables.value
+        codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+        def ended(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            codes = codes[counts >= least]
+            plain = codes >> np.uint64(2)
+            known = np.zeros(len(codes), bool) if new is None else _has(new, plain)
+            size = (codes & np.uint64(3)).astype(np.int32) + 1
+            return pa.RecordBatch.from_arrays([pa.array(plain.view(np.int64)), pa.array(size), pa.array(known)], names=["code", "size", "proposed"])
+
+        for batch in batches:
+            more = [np.frombuffer(b"".join(batch.column(i).to_pylist()), kind) for i, kind in ((0, np.uint64), (1, np.int64))]
+            codes, counts = _summed(np.concatenate([codes, more[0]]), np.concatenate([counts, more[1]]))
+            if len(codes):
+                last = np.searchsorted(codes, codes[-1] >> _BLOCK_SHIFT << _BLOCK_SHIFT)
+                yield ended(codes[:last], counts[:last])
+                codes, counts = codes[last:], counts[last:]
+        yield ended(codes, counts)
+
+    blocks = docs.mapInArrow(count, "block int, codes binary, counts binary")
+    blocks = blocks.repartition("block").sortWithinPartitions("block").select("codes", "counts")
+    return blocks.mapInArrow(add_up, "code long, size int, proposed boolean")
+
+
+def _spelled(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Exact counts of the phrases in a table of ``frequent`` ones, spelled out.
+
+    A row of size 0 has the number of all words of a language.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _by_language(batches):
+            found = [(0, pa.array([""]), np.array([words.within[1].sum()]))]
+            known = _has(table.value, words.codes[1]) & words.within[1]
+            for m in range(1, MAX_WORDS + 1):
+                if m > 1:
+                    known = known[:-1] & known[1:] & words.within[m] & _has(table.value, words.codes[m])
+                first, counts = words.distinct(np.flatnonzero(known), m)
+                found.append((m, words.phrases(first, m), counts))
+            for m, phrases, counts in found:
+                columns = [pa.array([lang] * len(counts), pa.string()), phrases, pa.array([m] * len(counts), pa.int32()), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+
+    counted = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
 
-    counted = docs.mapInArrow(count, _COUNTED).groupBy("lang", "phrase")
-    return counted.agg(*(F.max(c).alias(c) for c in ("size", "code", "proposed")), F.sum("n").alias("n"))
+def _bits_for(n_phrases: int, each: int) -> int:
+    return min(1 << max(16, math.ceil(math.log2(each * n_phrases + 1))), MOST_BITS)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, fraction: float = 0.2, seed: int = 1) -> DataFrame:
@@ -164,21 +218,22 @@ def frequent_phrases(docs: DataFrame, min_count: int, fraction: float = 0.2, see
     folder = new_work_dir(spark, "phrases")
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text)
-    sample = docs.sample(fraction, seed).mapInArrow(_sampled, "code long, n long")
-    often = sample.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= max(min_count * fraction / 2, 1))
+    # Only phrases that can be part of a longer one need a proposal.
+    often = _code_counts(docs.sample(fraction, seed), MAX_WORDS - 1, min_count * fraction / 2)
     often = materialize(often.select("code"), f"{folder}/proposed", spark)
-    n_bits = 1 << max(16, math.ceil(math.log2(8 * often.count() + 1)))
-    proposed, before = _to_bits(often, min(n_bits, MOST_BITS)), None
+    proposed, before = _to_bits(often, _bits_for(often.count(), 8)), None
     passes = []
     while True:
-        counted = _count_pass(docs, proposed, before).where((F.col("n") >= min_count) | (F.col("size") == 0))
+        counted = _code_counts(docs, MAX_WORDS, min_count, proposed, before)
         passes.append(f"{folder}/pass-{len(passes)}")
         counted = materialize(counted, passes[-1], spark)
-        missed = counted.where(~F.col("proposed") & F.col("size").between(1, MAX_WORDS - 1))
-        missed = _to_bits(missed, 8 * len(proposed))
+        missed = _to_bits(counted.where(~F.col("proposed") & (F.col("size") < MAX_WORDS)), 8 * len(proposed))
         if not missed.any():
-            return spark.read.parquet(*passes).select("lang", "phrase", "size", "n")
+            break
         proposed, before = proposed | missed, proposed
+    codes = spark.read.parquet(*passes)
+    spelled = _spelled(docs, _to_bits(codes, _bits_for(codes.count(), 32)))
+    return materialize(spelled.where((F.col("n") >= min_count) | (F.col("size") == 0)), f"{folder}/frequent", spark)
 
 
 def _wide(column: str | Column) -> Column:
