@@ -56,14 +56,14 @@ def texts():
 def test_runs_match_trying_every_period(spark, texts):
     rows = [(i, t, "clash", "clash") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string, collapsed string").repartition(3)
-    found = docs.select("doc_id", "text", periodic_runs.periodic_runs(F.col("text")).alias("f")).collect()
+    found = periodic_runs.with_runs(docs).collect()
     assert len(found) == len(texts)
     n = 0
     for row in found:
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
         expected = [(0, 80_000, 2)] if len(words) == 80_000 else runs_by_trying(words) if len(words) < 3000 else []
-        assert [tuple(r) for r in row.f.runs] == expected
-        assert row.f.collapsed == collapsed(words, expected)
+        assert [tuple(r) for r in row.runs] == expected
+        assert row.collapsed == collapsed(words, expected)
         n += len(expected)
     assert n > 100
 
@@ -73,7 +73,7 @@ def test_small_portions_change_nothing(texts):
 
     whole = periodic_runs._search(pa.array(texts, pa.string()))
     parts = [periodic_runs._search(p) for p in periodic_runs.portions(pa.array(texts, pa.string()), 500)]
-    assert pa.concat_arrays(parts).equals(whole)
+    assert [pa.concat_arrays(column) for column in zip(*parts)] == list(whole)
 
 
 def test_fewer_than_three_periods_are_refused():
@@ -93,3 +93,9 @@ def test_digests(spark):
 
 def test_empty_table(spark):
     assert jobs.run_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_may_be_computed_by_any_expression(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    looped = F.when(F.col("doc_id") > 0, F.array_join(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(5)), lambda i: F.split("text", " "))), " "))
+    assert jobs.run_digests(docs.withColumn("text", looped)).first()[1:5] == (1, 0, 15, 3)

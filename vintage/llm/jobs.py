@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm import collocations, extraction, licenses, line_dedup, mixing, packing, quality, simhash, toxicity, url_rules
-from vintage.llm.periodic_runs import periodic_runs
+from vintage.llm.periodic_runs import with_runs
 from vintage.llm.text import word_count
 from vintage.sources.tables import materialize, new_work_dir, read_table
 
@@ -94,7 +94,7 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document: how many periodic runs its text has, the longest one, and digests of
     all runs and of the text without repetitions."""
-    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found = with_runs(docs.select("doc_id", "text"))
     # Of equally long runs the first counts, then the one with the smallest period.
     ranked = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
     longest = F.array_max(ranked)

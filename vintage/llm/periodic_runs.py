@@ -13,12 +13,14 @@ being extended again from each of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from vintage.llm.word_arrays import portions, split_words
 
@@ -29,7 +31,6 @@ MIN_PERIODS = 4
 PORTION = 8 << 20
 
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
-_FOUND = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
 
 
 def _repeated(keys: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -102,7 +103,8 @@ def find_runs(
     return sorted(found, key=lambda run: (run[0], run[2]))
 
 
-def _search(texts: pa.Array) -> pa.Array:
+def _search(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Runs and collapsed text of each text."""
     words, counts = split_words(texts)
     n_docs, total = len(counts), len(words)
     known = words.dictionary_encode()
@@ -128,16 +130,11 @@ def _search(texts: pa.Array) -> pa.Array:
     fields = [pa.array(table[:, 0] - starts[owner]), pa.array(table[:, 1]), pa.array(table[:, 2])]
     per_doc = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n_docs))]).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(per_doc), pa.StructArray.from_arrays(fields, fields=list(_RUN)))
-    return pa.StructArray.from_arrays([lists, pc.binary_join(rest, " ")], names=["runs", "collapsed"])
-
-
-def _search_batch(texts: pa.Array) -> pa.Array:
-    parts = [_search(part) for part in portions(texts, PORTION)]
-    return pa.concat_arrays(parts) if parts else _search(texts)
+    return lists, pc.binary_join(rest, " ")
 
 
-def periodic_runs(text: Column) -> Column:
-    """``runs`` and ``collapsed`` of a text, as a struct.
+def with_runs(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``runs`` and ``collapsed`` for every ``text``; columns of these names are replaced.
 
     ``runs`` lists each stretch of at least ``MIN_WORDS`` words and ``MIN_PERIODS``
     periods that no neighbouring word extends: its first word (from 0), length and
@@ -145,4 +142,17 @@ def periodic_runs(text: Column) -> Column:
     first period of each run, its words joined by one blank.  NULL, empty and blank
     texts have no runs and an empty ``collapsed``.
     """
-    return F.arrow_udf(_search_batch, _FOUND)(text)
+    docs = docs.drop("runs", "collapsed")
+    place = docs.columns.index("text")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in portions(batch.column(place), PORTION):
+                rows = batch.slice(start, len(texts))
+                start += len(texts)
+                runs, collapsed = _search(texts)
+                yield pa.RecordBatch.from_arrays([*rows.columns, runs, collapsed], names=[*rows.schema.names, "runs", "collapsed"])
+
+    added = StructType.fromDDL("runs array<struct<start: long, length: long, period: long>>, collapsed string")
+    return docs.mapInArrow(search, StructType(docs.schema.fields + added.fields))
