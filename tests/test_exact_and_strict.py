@@ -54,6 +54,10 @@ def test_values_that_do_not_fit_fail(spark, ansi):
         ('{"temperature_2m": 1} junk', False, None),
         ('{"temperature_2m": 1}, 2', False, None),
         ('{"temperature_2m": NaN}', False, None),
+        ('{"temperature_2m": 1, "precipitation": Infinity}', False, None),
+        ('{"temperature_2m": 1, "_note": "NaN, Infinity"}', True, 1.0),
+        ('{"temperature_2m": 1, "temperature_2m": 2}', True, 2.0),
+        ('{"temperature_2m": 1}, {"temperature_2m": 2}', False, None),
         ("", False, None),
         ("null", True, None),
         ("[1]", True, None),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vintage.schemas import METRICS, PAYLOAD, PAYLOAD_KEYS
 
@@ -25,15 +26,35 @@ def _clean(value: Column) -> Column:
     return F.when(~value.isin(float("inf"), float("-inf")), value)
 
 
-def _strict(text: Column) -> Column:
-    # from_json also reads single quotes, a bare NaN and text after the first value.
-    return F.when(is_valid_json(text), text)
+#: Standard JSON only: no single quotes, no bare NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_element(text: Column) -> Column:
+    """The text as the only element of a JSON array.  The parser stops after the first
+    value, so anything behind the text then breaks the array or adds an element."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _parsed(text: Column) -> Column:
+    """The payload in an array, parsed once; of another length for text that is no JSON."""
+    array = _only_element(text)
+    # The parser must accept "NaN" in quotes, and then it also accepts it bare.  The few
+    # texts with such a word are checked by a function that accepts no bare one.
+    plain = ~text.rlike("NaN|Infinity")
+    checked = F.when(plain | F.json_array_length(array).isNotNull(), array)
+    return F.from_json(checked, ArrayType(PAYLOAD), {"allowSingleQuotes": "false"})
+
+
+def _metric(parsed: Column, key: str) -> Column:
+    return _clean(F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField(key)))
 
 
 def parse_payload(payload: Column | str) -> Column:
     """Struct of the four metrics (payload key names) parsed from JSON text."""
-    parsed = F.from_json(_strict(F.col(payload) if isinstance(payload, str) else payload), PAYLOAD)
-    return F.struct(*[_clean(parsed.getField(k)).alias(k) for k in PAYLOAD_KEYS])
+    parsed = F.array(_parsed(F.col(payload) if isinstance(payload, str) else payload))
+    # Inside the lambda the parsed array is a value, so that no field parses it again.
+    return F.get(F.transform(parsed, lambda p: F.struct(*[_metric(p, k).alias(k) for k in PAYLOAD_KEYS])), F.lit(0))
 
 
 def with_metrics(
@@ -44,17 +65,15 @@ def with_metrics(
     """``df`` plus the four metrics parsed from ``payload``, named by ``names``
     (payload key to column name; the silver names by default).
 
-    The JSON text is parsed once per row into a struct column, and the fields
-    are read from it in the next projection.  Writing ``from_json(...).field``
-    once per field instead lets the optimizer split it into one parse per field.
+    The JSON text is parsed once per row into a column, and the fields are read from it
+    in the next projection.  Writing ``from_json(...).field`` once per field instead lets
+    the optimizer split it into one parse per field.
     """
     names = names or dict(METRICS)
     src = F.col(payload) if isinstance(payload, str) else payload
     tmp = "_parsed_payload"
-    parsed = df.withColumn(tmp, F.from_json(_strict(src), PAYLOAD))
-    return parsed.select(
-        *[F.col(c) for c in df.columns], *[_clean(F.col(tmp).getField(k)).alias(n) for k, n in names.items()]
-    )
+    parsed = df.withColumn(tmp, _parsed(src))
+    return parsed.select(*[F.col(c) for c in df.columns], *[_metric(F.col(tmp), k).alias(n) for k, n in names.items()])
 
 
 def encode_payload(values: dict[str, Column], key_order=PAYLOAD_KEYS) -> Column:
@@ -66,21 +85,18 @@ def encode_payload(values: dict[str, Column], key_order=PAYLOAD_KEYS) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """The JSON value that a text consists of, as a variant; NULL for invalid text.
-
-    The parser stops after the first value, so the text is read as the only element
-    of an array: anything after it then breaks the array or adds an element.
-    """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """The JSON value that a text consists of, as a variant; NULL for invalid text."""
+    only = F.try_parse_json(_only_element(text))
     second = F.try_variant_get(only, "$[1]", "variant")
     return F.when(second.isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:
-    """True when the text is one JSON value (any kind, null and arrays included)."""
-    return json_value(text).isNotNull()
+    """True when the text is one JSON value (any kind, null and arrays included).  An
+    object may repeat a key."""
+    return F.coalesce(F.size(F.from_json(_only_element(text), "array<string>", STRICT)) == 1, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a JSON object."""
-    return F.json_object_keys(_strict(text)).isNotNull()
+    return F.json_object_keys(F.when(is_valid_json(text), text)).isNotNull()
