@@ -82,11 +82,19 @@ def test_later_runs_continue_from_the_kept_tables(spark, tmp_path):
     assert third == second | {"landing_batch": 0}
     assert _rows(spark, root) == before
 
+    # Silver took from bronze only what each run had added to it.
+    taken = spark.read.parquet(f"{root}/new_readings/tables").groupBy("batch").count()
+    assert sorted(map(tuple, taken.collect())) == [(0, 3), (1, 2)]
+
     # A failed gate stops the run with silver, gold and serving as they were.
     with pytest.raises(QualityGateError):
         run(_answers(A=[99.0], B=[5.0]))
     assert _rows(spark, root) == before
 
+    # The next run takes up the reading that was stopped, by now corrected.
+    run(_answers(A=[3.0], B=[5.0]))
+    assert _rows(spark, root)[1] == [("A", 4.67, 3), ("B", 5.0, 1)]
+
 
 def test_a_failed_station_stops_the_run_after_the_others_are_staged(spark, tmp_path):
     from vintage.schemas import STAGING

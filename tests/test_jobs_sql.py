@@ -5,7 +5,7 @@ rows and repeated keys."""
 import pytest
 
 from vintage.compare import diff
-from vintage.jobs import export, fetch, gold, landing, refresh, serving, silver
+from vintage.jobs import export, fetch, gold, landing, refresh, runs, serving, silver, streams
 
 PAIRS = [
     (export.read_mark, export.READ_MARK_SQL),
@@ -64,6 +64,9 @@ PAIRS = [
     (landing.reading_history, landing.READING_HISTORY_SQL),
     (landing.bronze_compaction, landing.BRONZE_COMPACTION_SQL),
     (fetch.forecast_verification, fetch.FORECAST_VERIFICATION_SQL),
+    (runs.repeated_daily_runs, runs.REPEATED_DAILY_RUNS_SQL),
+    (streams.stream_export_lag, streams.STREAM_EXPORT_LAG_SQL),
+    (streams.silent_station_alarm, streams.SILENT_STATION_ALARM_SQL),
 ]
 
 

@@ -52,11 +52,14 @@ def _micros_of_day(t: Column) -> Column:
     )
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (TIMESTAMP_NTZ), negative when ``end`` is
+    earlier.  Built from calendar days and time-of-day fields, so no session time zone,
+    and no daylight-saving shift, enters the result."""
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+    return days * 86_400_000_000 + (_micros_of_day(end) - _micros_of_day(start))
+
+
 def hours_between(start: Column, end: Column) -> Column:
-    """Hours from ``start`` to ``end`` (TIMESTAMP_NTZ) as a double, negative when
-    ``end`` is earlier.  Built from calendar days and time-of-day fields, so no
-    session time zone, and no daylight-saving shift, enters the result."""
-    micros = F.datediff(end.cast("date"), start.cast("date")).cast("long") * 86_400_000_000 + (
-        _micros_of_day(end) - _micros_of_day(start)
-    )
-    return micros.cast("double") / F.lit(3.6e9)
+    """Hours from ``start`` to ``end`` (TIMESTAMP_NTZ) as a double; see ``micros_between``."""
+    return micros_between(start, end).cast("double") / F.lit(3.6e9)

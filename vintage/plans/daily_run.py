@@ -26,7 +26,7 @@ from vintage.plans import export, publish, refresh
 from vintage.plans.stage import extract_and_stage
 from vintage.schemas import CURSOR, SERVING, SILVER, STAGING
 from vintage.sources import snapshots
-from vintage.sources.fetch import fetch_responses, land_responses
+from vintage.sources.fetch import RecordedResponses, fetch_responses, land_responses
 from vintage.sources.tables import new_work_dir, path_exists, read_table
 
 PIPELINE = "weather_to_volume"
@@ -93,7 +93,7 @@ def fetch_and_run(
     spark: SparkSession,
     root: str,
     locations: DataFrame,
-    transport: Callable[[dict], tuple[int | None, str | None]],
+    transport: Callable[[dict], tuple[int | None, str | None]] | RecordedResponses,
     tasks: int = 8,
     run_ts: dt.datetime | None = None,
     enforce: bool = True,
@@ -102,7 +102,10 @@ def fetch_and_run(
     under ``<root>/responses`` and do the daily run with them."""
     run_ts = run_ts or utc_now()
     requests = extract.build_requests(locations)
-    fetched = fetch_responses(requests, transport, tasks, run_id=int(run_ts.timestamp()))
+    if isinstance(transport, RecordedResponses):
+        fetched = transport.answer(requests)
+    else:
+        fetched = fetch_responses(requests, transport, tasks, run_id=int(run_ts.timestamp()))
     folder = export.batch_folder(spark, f"{root}/responses", run_ts)
     return daily_run(spark, root, land_responses(fetched, folder), locations, run_ts, enforce)
 
@@ -119,3 +122,19 @@ def daily_run_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     return daily_run(
         spark, root, responses.filter(day == F.lit(last["day"])), read_table(spark, base, "locations"), last["at"], enforce=False
     )
+
+
+def replay_days(
+    spark: SparkSession, root: str, responses: DataFrame, locations: DataFrame, time_of_day: dt.time = dt.time(8)
+) -> DataFrame:
+    """One daily run for each day on which ``responses`` were recorded, in order, over the
+    tables kept under ``root``, then one more a day later that finds nothing new.
+
+    Failed stations and gates are recorded and don't stop a run.  Returns serving.
+    """
+    day = F.col("requested_at").cast("date")
+    days = sorted(row[0] for row in responses.select(day).distinct().collect())
+    for date in [*days, *(last + dt.timedelta(days=1) for last in days[-1:])]:
+        recorded = RecordedResponses(responses.where(day == F.lit(date)))
+        fetch_and_run(spark, root, locations, recorded, run_ts=dt.datetime.combine(date, time_of_day), enforce=False)
+    return snapshots.current(spark, f"{root}/daily_serving", SERVING)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from vintage.operators import quality
 from vintage.operators.merge import merge_newer
 from vintage.operators.rollup import daily_rollup
-from vintage.operators.dedup import latest_readings
 from vintage.schemas import GOLD, LANDING, SILVER
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 from vintage.sources import snapshots
 from vintage.sources.tables import materialize, new_work_dir, path_exists, read_or_empty
+from vintage.streaming.increments import Increments
 from vintage.streaming.ingest import ingest_files
 
 KEYS = ["city", "obs_time"]
@@ -295,19 +295,23 @@ def landing_to_silver(
     max_files_per_trigger: int | None = None,
     source_root: str | None = None,
 ) -> DataFrame:
-    """Load every unseen landing file into ``<root>/bronze`` and merge bronze's
-    newest readings into ``<root>/silver`` behind the silver gates.
+    """Load every unseen landing file into ``<root>/bronze`` and merge the newest of
+    the readings that bronze gained into ``<root>/silver`` behind the silver gates.
 
     The gate report is the newest snapshot under ``<root>/silver_gates``.  With
-    ``enforce`` a failed gate raises and silver stays as it was.  All of bronze
-    is compared, so a run that stopped after loading is made up for by the next.
-    Returns the silver table."""
+    ``enforce`` a failed gate raises and silver stays as it was.  Readings count as
+    merged only once silver is written, so a run that stopped after loading is made
+    up for by the next.  Returns the silver table."""
     bronze, silver = f"{root}/bronze", f"{root}/silver"
     ingest_files(spark, landing, bronze, f"{root}/checkpoints/bronze", LANDING, max_files_per_trigger, source_root)
+    increments = Increments(spark, f"{root}/new_readings")
+    increments.read(bronze)
+    gained, last = increments.pending()
     pending = f"{new_work_dir(spark, 'silver')}/silver"
-    _, report = merge_and_gate(spark, silver, latest_readings(spark.read.parquet(bronze)), pending)
+    _, report = merge_and_gate(spark, silver, gained, pending)
     _record_gates(report, f"{silver}_gates", enforce)
     publish_silver(spark, silver, pending)
+    increments.take(last)
     return read_silver(spark, silver).select(*SILVER.fieldNames())
 
 

@@ -56,6 +56,18 @@ class ReplayTransport:
         return self.answers.get((params["latitude"], params["longitude"]), (None, None))
 
 
+class RecordedResponses:
+    """Answers requests with recorded responses of a whole table, joined by city, so that
+    past days can be run again.  Each response keeps its id and its time."""
+
+    def __init__(self, responses: DataFrame):
+        self.responses = responses
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Every recorded response of the cities that ``requests`` ask for."""
+        return self.responses.join(requests.select("city").distinct(), "city", "left_semi")
+
+
 def _fetcher(transport: Callable[[dict], tuple[int | None, str | None]]):
     def fetch(batches):
         for pdf in batches:
