@@ -27,6 +27,24 @@ def test_article_is_kept_whole(spark):
     assert found[2] == found[3] == "" and len(found) == 4
 
 
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<article><p class='advert'>Buy<p>Real text</article>", "Real text"),
+        ("<article><ul><li class='promo'>Buy<li>One<li>Two</ul><p>End</article>", "One\nTwo\nEnd"),
+        ("<article><table><tr class='ad'><td>Buy<tr><td>Cell</table></article>", "Cell"),
+        ("<article><ul><li>One<ul><li class='share'>Tell<li>Inner</ul></li><li>Two</ul></article>", "One\nInner\nTwo"),
+        ("<div class='content-sidebar-wrap'><article><p>Kept</article><div>Else</div></div>", "Kept"),
+        ("<div class='page has-sidebar'><div class='sidebar'>Links</div><main>Kept</main></div>", "Kept"),
+        ("<main>Kept<div class='comments-wrapper'><article>I disagree</article></div></main>", "Kept"),
+        ("<article>Kept</article><div class='sidebar'><article>Teaser</article></div>", "Kept"),
+        ("<article>Kept</article><div class='related-content'><article>Teaser</article></div>", "Kept"),
+    ],
+)
+def test_markup_of_real_sites(html, text):
+    assert "\n".join(t for role, t in extraction.page_blocks(html) if role == "article") == text
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     menu = "home products about us contact imprint privacy terms and jobs"
     rows = [(i, f"http://b.org/{i}", f"<div>{menu}</div><div>Tale {i} of the number {i * 3}</div>") for i in range(5)]
