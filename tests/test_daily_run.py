@@ -53,11 +53,9 @@ def _answers(**hours):
 
 def _rows(spark, root):
     from vintage.plans import refresh
-    from vintage.schemas import SERVING
-    from vintage.sources import snapshots
 
     gold = spark.read.parquet(f"{root}/gold").select("city", "avg_temp_c", "readings")
-    tables = (refresh.read_silver(spark, f"{root}/silver"), gold, snapshots.current(spark, f"{root}/daily_serving", SERVING))
+    tables = (refresh.read_silver(spark, f"{root}/silver"), gold, daily_run.serving_table(spark, root).read())
     return [sorted(map(tuple, t.collect())) for t in tables]
 
 
@@ -97,10 +95,7 @@ def test_later_runs_continue_from_the_kept_tables(spark, tmp_path):
 
 
 def test_a_failed_station_stops_the_run_after_the_others_are_staged(spark, tmp_path):
-    from vintage.schemas import STAGING
-    from vintage.sources import snapshots
-
     stations = spark.createDataFrame([("A", 65.0, 0.0), ("B", 66.0, 0.0)], "city string, latitude double, longitude double")
     with pytest.raises(FetchFailedError):
         daily_run.fetch_and_run(spark, f"{tmp_path}/s", stations, _answers(A=[1.0]), run_ts=dt.datetime(2020, 1, 2))
-    assert [r["city"] for r in snapshots.current(spark, f"{tmp_path}/s/staged_readings", STAGING).collect()] == ["A"]
+    assert [r["city"] for r in daily_run.staging_table(spark, f"{tmp_path}/s").read().collect()] == ["A"]

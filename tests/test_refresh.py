@@ -90,8 +90,10 @@ def test_failed_gold_gates_keep_the_earlier_gold(spark, tmp_path):
 def test_an_empty_gold_is_not_published(spark, tmp_path):
     from vintage.operators.rollup import daily_rollup
     from vintage.plans import publish
+    from vintage.schemas import SERVING
+    from vintage.sources.buckets import Buckets
     from vintage.sources.tables import path_exists
 
     with pytest.raises(publish.EmptyGoldError):
-        publish.publish(spark, daily_rollup(_silver(spark)), f"{tmp_path}/serving")
+        publish.publish(spark, daily_rollup(_silver(spark)), Buckets(spark, f"{tmp_path}/serving", SERVING, "obs_date"))
     assert not path_exists(spark, f"{tmp_path}/serving")

@@ -17,7 +17,7 @@ from vintage.jobs import sqlparts as q
 from vintage.operators import extract
 from vintage.operators.dedup import newest_per_key
 from vintage.operators.forecasts import forecast_errors, observations
-from vintage.operators.history import replay_upserts
+from vintage.operators.history import by_hour, replay_upserts
 from vintage.operators.merge import upsert_changed
 from vintage.operators.quality import write_constraint_violation
 from vintage.schemas import PAYLOAD_KEYS, SILVER_METRICS
@@ -155,6 +155,7 @@ def staging_replay_history(spark: SparkSession, base: str) -> DataFrame:
         ["requested_at", "response_id"],
         list(PAYLOAD_KEYS),
         "ingested_at",
+        part=by_hour("requested_at"),
     )
     return final.select("city", "obs_time", *PAYLOAD_KEYS, "ingested_at")
 
@@ -204,18 +205,21 @@ def extract_and_stage(spark: SparkSession, base: str, run_day: str = RUN_DAY) ->
     per-station report beside it; the failures are reported rather than
     raised, since some station fails on most days.  Returns every staging row
     after the run."""
+    from vintage.schemas import STAGING
+    from vintage.sources.buckets import Buckets
     from vintage.plans.stage import extract_and_stage as run
 
     root = new_work_dir(spark, "fetch-run")
     day = read_table(spark, base, "api_responses").filter(
         F.col("requested_at").cast("date") == F.lit(run_day).cast("date")
     )
+    staging = Buckets(spark, f"{root}/staged_readings", STAGING, day="obs_time")
+    staging.replace(read_table(spark, base, "staged_readings"))
     return run(
         spark,
         kept_responses(spark, base, day),
         read_table(spark, base, "locations"),
-        read_table(spark, base, "staged_readings"),
-        f"{root}/staged_readings",
+        staging,
         f"{root}/fetch_report",
         raise_on_failure=False,
     )

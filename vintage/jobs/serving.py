@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vintage.jobs import sqlparts as q
 from vintage.operators.rollup import daily_rollup
 from vintage.plans import publish
-from vintage.schemas import GOLD_VALUES
-from vintage.sources import snapshots
+from vintage.schemas import GOLD_VALUES, SERVING
+from vintage.sources.buckets import Buckets
 from vintage.sources.tables import new_work_dir, read_table
 
 RUN_TS = "2025-04-01 00:00:00"
@@ -126,11 +126,11 @@ FROM j
 
 
 def publish_serving(spark: SparkSession, base: str) -> DataFrame:
-    """Publish gold into a serving table that starts as ``daily_serving``; one
-    commit; returns the serving table after the run."""
-    root = f"{new_work_dir(spark, 'serving')}/daily_serving"
-    snapshots.commit(read_table(spark, base, "daily_serving"), root)
-    result, _ = publish.publish(spark, _gold(spark, base), root, publish_ts())
+    """Publish gold into a serving table that starts as ``daily_serving``; returns the
+    serving table after the run."""
+    serving = Buckets(spark, f"{new_work_dir(spark, 'serving')}/daily_serving", SERVING, day="obs_date")
+    serving.replace(read_table(spark, base, "daily_serving"))
+    result, _ = publish.publish(spark, _gold(spark, base), serving, publish_ts())
     return result
 
 

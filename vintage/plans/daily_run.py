@@ -3,7 +3,8 @@ refresh bronze, silver and gold, then publish to serving.
 
 Every table lives under one state folder, which the next run continues from:
 
-    staged_readings, etl_watermark, daily_serving    numbered snapshots
+    staged_readings, daily_serving                   split by day, rewritten where touched
+    etl_watermark                                    numbered snapshots
     landing, bronze, silver, gold, checkpoints       Parquet folders
 
 A second run therefore exports only rows past the mark and loads each landing
@@ -26,17 +27,26 @@ from vintage.plans import export, publish, refresh
 from vintage.plans.stage import extract_and_stage
 from vintage.schemas import CURSOR, SERVING, SILVER, STAGING
 from vintage.sources import snapshots
+from vintage.sources.buckets import Buckets
 from vintage.sources.fetch import RecordedResponses, fetch_responses, land_responses
 from vintage.sources.tables import new_work_dir, path_exists, read_table
 
 PIPELINE = "weather_to_volume"
-SNAPSHOT_TABLES = {"staged_readings": STAGING, "etl_watermark": CURSOR, "daily_serving": SERVING}
+
+
+def staging_table(spark: SparkSession, root: str) -> Buckets:
+    return Buckets(spark, f"{root}/staged_readings", STAGING, day="obs_time")
+
+
+def serving_table(spark: SparkSession, root: str) -> Buckets:
+    return Buckets(spark, f"{root}/daily_serving", SERVING, day="obs_date")
 
 
 def start_state(spark: SparkSession, base: str, root: str) -> None:
     """Begin a state folder from the tables under ``base`` instead of empty ones."""
-    for name, schema in SNAPSHOT_TABLES.items():
-        snapshots.commit(read_table(spark, base, name).select(*schema.fieldNames()), f"{root}/{name}")
+    staging_table(spark, root).replace(read_table(spark, base, "staged_readings"))
+    serving_table(spark, root).replace(read_table(spark, base, "daily_serving"))
+    snapshots.commit(read_table(spark, base, "etl_watermark").select(*CURSOR.fieldNames()), f"{root}/etl_watermark")
     refresh.replace_silver(spark, read_table(spark, base, "silver_readings"), f"{root}/silver")
 
 
@@ -55,10 +65,8 @@ def daily_run(
     run_ts = run_ts or utc_now()
     work = new_work_dir(spark, "daily-run")
     decoded = extract.keep_responses(extract.decode_responses(responses), f"{work}/decoded")
-    staging = f"{root}/staged_readings"
     staged = extract_and_stage(
-        spark, decoded, locations, snapshots.current(spark, staging, STAGING),
-        staging, f"{work}/fetch_report", raise_on_failure=enforce,
+        spark, decoded, locations, staging_table(spark, root), f"{work}/fetch_report", raise_on_failure=enforce
     )
 
     landing = f"{root}/landing"
@@ -71,7 +79,7 @@ def daily_run(
 
     # City-days without a complete key cannot be upserted; the silver gates report them.
     keyed_gold = gold.filter(F.col("city").isNotNull() & F.col("obs_date").isNotNull())
-    serving, _ = publish.publish(spark, keyed_gold, f"{root}/daily_serving", run_ts)
+    serving, _ = publish.publish(spark, keyed_gold, serving_table(spark, root), run_ts)
 
     tables = {
         "fetch_failures": spark.read.parquet(f"{work}/fetch_report").filter("failed"),
@@ -137,4 +145,4 @@ def replay_days(
     for date in [*days, *(last + dt.timedelta(days=1) for last in days[-1:])]:
         recorded = RecordedResponses(responses.where(day == F.lit(date)))
         fetch_and_run(spark, root, locations, recorded, run_ts=dt.datetime.combine(date, time_of_day), enforce=False)
-    return snapshots.current(spark, f"{root}/daily_serving", SERVING)
+    return serving_table(spark, root).read()

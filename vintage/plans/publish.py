@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vintage.functions.timeparse import ntz, utc_now
 from vintage.operators.merge import upsert_changed
 from vintage.schemas import GOLD_VALUES, SERVING, SERVING_COLUMNS, SERVING_KEY
-from vintage.sources import snapshots
+from vintage.sources.buckets import Buckets
 from vintage.sources.tables import materialize, new_work_dir
 
 
@@ -44,15 +44,17 @@ def upsert_serving(serving: DataFrame, gold: DataFrame, run_ts) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, gold: DataFrame, serving_root: str, run_ts: dt.datetime | None = None
+    spark: SparkSession, gold: DataFrame, serving: Buckets, run_ts: dt.datetime | None = None
 ) -> tuple[DataFrame, dict]:
-    """Upsert gold into the serving table kept under ``serving_root`` (created if
-    absent) as one commit: the whole new serving table is written as the next
-    snapshot by a single job.  Gold is computed once, into a work folder.
+    """Upsert gold into the ``serving`` table.  Gold is computed once, into a work folder,
+    and compared with serving; only days on which a row is new or changed are rewritten.
     Refuses an empty gold, leaving serving as it was.
     Returns the serving table and a report of rows sent and the serving total."""
     gold = require_rows(materialize(gold, f"{new_work_dir(spark, 'publish')}/gold", spark))
-    serving = snapshots.current(spark, serving_root, SERVING)
-    result = snapshots.commit(upsert_serving(serving, gold, run_ts or utc_now()), serving_root)
+    sent, run_ts = conform(gold), run_ts or utc_now()
+    # Rows that serving already has in every value need no write.
+    served = serving.read().select(*SERVING_COLUMNS)
+    touched = serving.touched_by(sent.subtract(served))
+    result = serving.replace(upsert_serving(serving.read(touched), serving.placed_in(sent, touched), run_ts))
     counts = gold.agg(F.count(F.lit(1))).first()[0], result.agg(F.count(F.lit(1))).first()[0]
     return result, {"rows_sent": counts[0], "serving_total": counts[1]}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintage.functions.payload import STORED_KEY_ORDER, encode_payload, with_metrics
-from vintage.operators.history import replay_upserts
+from vintage.operators.history import by_hour, replay_upserts
+from vintage.sources.buckets import Buckets
 from vintage.sources.tables import materialize
 from vintage.schemas import PAYLOAD_KEYS
 
@@ -57,6 +58,7 @@ def stage_responses(staged: DataFrame, rows: DataFrame, scratch: str | None = No
         list(PAYLOAD_KEYS),
         "ingested_at",
         carry=["payload"],
+        part=by_hour("_at"),
     )
     return untouched.unionByName(final.select(*KEYS, "payload", "ingested_at"))
 
@@ -70,13 +72,12 @@ def extract_and_stage(
     spark,
     decoded: DataFrame,
     locations: DataFrame,
-    staged: DataFrame,
-    staging_root: str,
+    staging: Buckets,
     report_path: str,
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """One fetch run: decoded responses to hourly readings, upserted into the
-    staging table kept under ``staging_root`` (the next snapshot).
+    ``staging`` table, of which only the days they cover are read and rewritten.
 
     Stations are independent: a failed response contributes nothing and the
     others are staged.  A per-station report (rows, or the failure) is written
@@ -84,13 +85,12 @@ def extract_and_stage(
     staging is written, unless ``raise_on_failure`` is off.  Returns staging.
     """
     from vintage.operators import extract
-    from vintage.schemas import STAGING
-    from vintage.sources import snapshots
 
     stations = extract.station_failure(locations, extract.response_outcomes(decoded))
     rows = extract.unzip_series(stations, failed=F.col("station_failed"))
-    staged_rows = stage_responses(staged, rows, scratch=f"{report_path}.versions")
-    result = snapshots.commit(staged_rows.select(*STAGING.fieldNames()), staging_root)
+    rows = materialize(rows, f"{report_path}.readings", spark)
+    touched = staging.touched_by(rows)
+    result = staging.replace(stage_responses(staging.read(touched), rows, scratch=f"{report_path}.versions"))
     failed = F.col("failed") | F.col("station_failed")
     reason = (
         F.when(F.col("station_failed"), F.lit("unknown station, missing coordinates or city too long"))
