@@ -5,7 +5,7 @@ rows and repeated keys."""
 import pytest
 
 from vintage.compare import diff
-from vintage.jobs import export, fetch, gold, landing, refresh, runs, serving, silver, streams
+from vintage.jobs import export, fetch, gold, landing, refresh, runs, serving, silver, streams, temperatures
 
 PAIRS = [
     (export.read_mark, export.READ_MARK_SQL),
@@ -67,6 +67,7 @@ PAIRS = [
     (runs.repeated_daily_runs, runs.REPEATED_DAILY_RUNS_SQL),
     (streams.stream_export_lag, streams.STREAM_EXPORT_LAG_SQL),
     (streams.silent_station_alarm, streams.SILENT_STATION_ALARM_SQL),
+    (temperatures.neighbour_check, temperatures.NEIGHBOUR_CHECK_SQL),
 ]
 
 

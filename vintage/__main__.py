@@ -17,11 +17,11 @@ import sys
 
 
 def job_table() -> dict:
-    from vintage.jobs import export, fetch, gold, landing, refresh, runs, serving, silver, streams
+    from vintage.jobs import export, fetch, gold, landing, refresh, runs, serving, silver, streams, temperatures
     from vintage.plans import daily_run
 
     table = {}
-    for module in (fetch, export, landing, silver, refresh, gold, serving, runs, streams):
+    for module in (fetch, export, landing, silver, refresh, gold, serving, runs, streams, temperatures):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
