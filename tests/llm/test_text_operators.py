@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from vintage.llm import line_dedup, mixing, multiset_hash, quality, simhash
+from vintage.llm import line_dedup, mixing, multiset_hash, quality, simhash, url_rules
 from vintage.llm.text import word_count, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string, key string"
@@ -199,3 +199,12 @@ def test_empty_tables(spark):
 def test_digest_of_kept_text_is_stable(docs):
     kept = line_dedup.drop_repeated_lines(docs.where("doc_id = 6"), min_docs=10).first()
     assert hashlib.sha256(kept.text.encode()).hexdigest() == hashlib.sha256(b"same line\n  SAME line \t\nother\n\nsame line").hexdigest()
+
+
+def test_no_column_name_clashes(spark, docs):
+    clashing = docs.withColumns({c: F.lit("mine") for c in ("_row", "_text_id", "_given", "root", "best", "fingerprint")})
+    kept = simhash.keep_one_of_each(clashing)
+    assert kept.columns == clashing.columns and kept.where("_row = 'mine' AND root = 'mine'").count() == kept.count() > 0
+    urls = spark.createDataFrame([("http://a.com/x", "mine", "mine")], "url string, stack string, given string")
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    assert tuple(url_rules.judge(urls, rules).first()) == ("http://a.com/x", "mine", "mine", "a.com", "/x", "com/", "block")

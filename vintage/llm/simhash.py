@@ -179,8 +179,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     A row that repeats in id and text is kept once."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "simhash")
-    keyed = docs.withColumn("_text_id", F.md5(F.coalesce("text", F.lit(""))))
-    marked = fingerprints(keyed.select("doc_id", "_text_id", "text"), shingle)
+    text_id = F.md5(F.coalesce("text", F.lit(""))).alias("_text_id")
+    marked = fingerprints(docs.select("doc_id", text_id, "text"), shingle)
     marked = materialize(marked, f"{folder}/marked", spark)
     roots = _groups(marked, radius, folder).select("fingerprint", "root")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_text_id")
@@ -191,5 +191,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
         return F.concat_ws(":", F.col(f"{row}doc_id").cast("string"), F.col(f"{row}_text_id"))
 
     winners = materialize(best.select(name("best.").alias("_row")), f"{folder}/winners", spark)
-    kept = keyed.withColumn("_row", name("")).join(winners, "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).drop("_row", "_text_id")
+    # Packed into one column, the given ones cannot clash with those used here.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_given"), "doc_id", text_id)
+    kept = packed.select("_given", name("").alias("_row")).join(winners, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(*(F.col("_given").getField(c).alias(c) for c in docs.columns))

@@ -83,7 +83,9 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     """
     spark = urls.sparkSession
     given = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    split = urls.select(*(F.col(f"`{c}`") for c in given), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    # Packed into one column, the given ones cannot clash with those of the search.
+    packed = F.struct(*(F.col(f"`{c}`") for c in given)).alias("given")
+    split = urls.select(packed, host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     stacks = open_rules(split.select("host").distinct(), rules)
     stacks = materialize(stacks, f"{new_work_dir(spark, 'hosts')}/stacks", spark)
     fitting = F.filter("stack", lambda r: F.col("path").startswith(r["path"]))
@@ -95,6 +97,6 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     )
     best = split.join(stacks, "host", "left").withColumn("_best", F.array_max(ranked))
     return best.select(
-        *(F.col(f"`{c}`") for c in given), "host", "path",
+        *(F.col("given").getField(c).alias(c) for c in given), "host", "path",
         F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"),
     )
