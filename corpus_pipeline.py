@@ -33,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    mixed = mixing.mix(sized, F.struct("doc_id", F.xxhash64("text")), MIX_WEIGHTS, MAX_EPOCHS)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # Packed into one column, the given ones cannot clash with those that mixing adds.
+    packed = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("given")
+    sized = docs.select(packed, "source", word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix(sized, F.struct("given.doc_id", F.xxhash64("given.text")), MIX_WEIGHTS, MAX_EPOCHS)
+    copies = mixed.where("copies > 0").select("given", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*(F.col("given").getField(c).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -99,3 +99,10 @@ def test_a_failed_station_stops_the_run_after_the_others_are_staged(spark, tmp_p
     with pytest.raises(FetchFailedError):
         daily_run.fetch_and_run(spark, f"{tmp_path}/s", stations, _answers(A=[1.0]), run_ts=dt.datetime(2020, 1, 2))
     assert [r["city"] for r in daily_run.staging_table(spark, f"{tmp_path}/s").read().collect()] == ["A"]
+
+
+def test_a_response_without_times_is_a_failure(spark, tmp_path):
+    stations = spark.createDataFrame([("A", 65.0, 0.0)], "city string, latitude double, longitude double")
+    answer = ReplayTransport({(65.0, 0.0): (200, '{"hourly": {"temperature_2m": [1.0]}}')})  # made up for the test
+    with pytest.raises(FetchFailedError):
+        daily_run.fetch_and_run(spark, f"{tmp_path}/s", stations, answer)

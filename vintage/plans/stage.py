@@ -88,13 +88,15 @@ def extract_and_stage(
 
     stations = extract.station_failure(locations, extract.response_outcomes(decoded))
     rows = extract.unzip_series(stations, failed=F.col("station_failed"))
+    no_times = F.col("ok") & F.col("time").isNull()
     rows = materialize(rows, f"{report_path}.readings", spark)
     touched = staging.touched_by(rows)
     result = staging.replace(stage_responses(staging.read(touched), rows, scratch=f"{report_path}.versions"))
-    failed = F.col("failed") | F.col("station_failed")
+    failed = F.col("failed") | F.col("station_failed") | no_times
     reason = (
         F.when(F.col("station_failed"), F.lit("unknown station, missing coordinates or city too long"))
         .when(F.col("error").isNotNull(), F.col("error"))
+        .when(no_times, F.lit("no time array"))
         .when(F.col("failed"), F.lit("malformed time or short metric array"))
     )
     report = stations.select(
