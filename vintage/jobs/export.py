@@ -78,6 +78,21 @@ def incremental_export(spark: SparkSession, base: str, run_ts: dt.datetime | Non
 INCREMENTAL_EXPORT_SQL = f"SELECT city, obs_time, payload, ingested_at FROM staged_readings WHERE ingested_at > {_MARK}"
 
 
+def export_missed_rows(spark: SparkSession, base: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Export the staging rows that the mark passed without exporting them, as a landing
+    batch of their own.  Returns the batch as written (empty when no row was missed)."""
+    mark = export.read_mark(read_table(spark, base, "etl_watermark"), PIPELINE)
+    staged, landed = (read_table(spark, base, name) for name in ("staged_readings", "landed_readings"))
+    path = export.export_missed(spark, staged, landed, mark, f"{new_work_dir(spark, 'export')}/landing", run_ts)
+    return spark.createDataFrame([], LANDING) if path is None else spark.read.schema(LANDING).parquet(path)
+
+
+EXPORT_MISSED_ROWS_SQL = f"""
+SELECT city, obs_time, payload, ingested_at FROM staged_readings s WHERE ingested_at <= {_MARK} AND NOT EXISTS (
+  SELECT 1 FROM landed_readings l WHERE l.city = s.city AND l.obs_time = s.obs_time AND l.ingested_at >= s.ingested_at)
+"""
+
+
 def export_schedule_replay(spark: SparkSession, base: str) -> DataFrame:
     """Daily 08:00 exports from 2025-02-21 to 2025-04-30 replayed over staging:
     rows and the mark after every export that found something."""

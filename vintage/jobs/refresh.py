@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintage.jobs import sqlparts as q
 from vintage.operators.dedup import latest_readings
-from vintage.plans import refresh
+from vintage.plans import refresh, repair
 from vintage.schemas import SILVER
 from vintage.sources.tables import new_work_dir, read_table
 
@@ -54,3 +54,23 @@ def guarded_silver_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 GUARDED_SILVER_PUBLISH_SQL = q.silver_gates(SILVER_MERGE_REFRESH_SQL)
+
+
+def silver_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Silver chosen anew among its own rows and all landed versions, without NULL or
+    repeated keys and impossible temperatures.  Gate results are recorded beside it."""
+    silver, landed = (read_table(spark, base, name) for name in ("silver_readings", "landed_readings"))
+    return repair.repair_silver(spark, silver, landed, new_work_dir(spark, "silver-repair"), enforce=False)
+
+
+SILVER_REPAIR_SQL = f"""
+WITH c AS (
+  SELECT city, obs_time, temperature_c, humidity_pct, precipitation_mm, wind_speed_kmh, ingested_at, 1 AS own, NULL AS payload
+  FROM silver_readings
+  UNION ALL SELECT city, obs_time, {q.metrics()}, ingested_at, 0, payload FROM landed_readings),
+fit AS (SELECT * FROM c WHERE city IS NOT NULL AND obs_time = date_trunc('hour', obs_time)
+        AND (temperature_c IS NULL OR NOT isnan(temperature_c) AND temperature_c >= -90 AND temperature_c <= 60))
+SELECT * EXCLUDE (own, payload) FROM fit
+QUALIFY row_number() OVER (PARTITION BY city, obs_time ORDER BY ingested_at DESC NULLS LAST, own DESC, payload DESC NULLS LAST,
+  temperature_c DESC NULLS LAST, humidity_pct DESC NULLS LAST, precipitation_mm DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST) = 1
+"""

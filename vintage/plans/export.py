@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType
 from vintage.functions.timeparse import batch_label, ntz, utc_now
 from vintage.schemas import CURSOR, LANDING
 from vintage.sources import snapshots
-from vintage.sources.tables import path_exists
+from vintage.sources.tables import materialize, new_work_dir, path_exists
 
 DEFAULT_MARK = dt.datetime(1970, 1, 2)
 STAMP = "ingested_at"
@@ -114,6 +114,27 @@ def export_increment(
     return path, snapshots.commit(advance(cursor, pipeline, written), cursor_root)
 
 
+def missed_rows(staged: DataFrame, landed: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Staging rows at or below ``mark`` of which ``landed`` has no equal or later version.
+
+    Such rows were committed to staging after an export had passed their stamp.  Only the
+    newest landed stamp of each reading takes part in the join."""
+    passed = payload_text(staged.filter(F.col(STAMP) <= ntz(mark))).select(*LANDING.fieldNames())
+    newest = landed.groupBy("city", "obs_time").agg(F.max(STAMP).alias("_landed"))
+    behind = F.col("_landed").isNull() | (F.col("_landed") < F.col(STAMP))
+    return passed.join(newest, ["city", "obs_time"], "left").filter(behind).select(*LANDING.fieldNames())
+
+
+def export_missed(
+    spark: SparkSession, staged: DataFrame, landed: DataFrame, mark: dt.datetime, landing_dir: str, run_ts: dt.datetime | None = None
+) -> str | None:
+    """Write the missed rows as a landing batch of their own and return its path, or None
+    (writing nothing) when no row was missed.  No mark moves, so the regular export goes on
+    as before."""
+    missed = materialize(missed_rows(staged, landed, mark), f"{new_work_dir(spark, 'missed')}/rows", spark)
+    return write_batch(spark, missed, landing_dir, run_ts or utc_now())
+
+
 def daily_schedule_replay(
     staged: DataFrame, initial_mark: dt.datetime, first_run: dt.datetime, last_run: dt.datetime
 ) -> DataFrame:
