@@ -75,12 +75,21 @@ def test_quality_rejects_short_documents_that_are_partly_a_table(spark):
     mixed = " ".join(text[:92]) + "\n" + " | ".join(text[92:])
     docs = spark.createDataFrame([(1, " ".join(text), "en"), (2, mixed, "en")], "doc_id int, text string, lang string")
     found = {r.doc_id: r.quality for r in quality.judge(docs).collect()}
-    # The distances alone would let it pass.
-    assert found[2].char_distance < quality.Rules().max_char_distance and found[2].word_distance is None
+    # Too short to be judged by its words.
+    assert found[2].word_distance is None
     assert not found[2].base_failed
     assert found[1].kept and not found[2].kept
 
 
+def test_quality_is_decided_by_the_distances(spark):
+    rng = random.Random(5)
+    text = prose(rng, 300).translate(str.maketrans("0123456789", "aeioulmnrt"))
+    docs = spark.createDataFrame([(text, "en"), (" | ".join(text.split()), None)], "text string, lang string")
+    lenient = quality.Rules(max_mark_distance=1.0, max_word_distance=1.0)
+    assert [r.quality.kept for r in quality.judge(docs, lenient).collect()] == [True, True]
+    assert sorted(r.quality.kept for r in quality.judge(docs).collect()) == [False, True]
+
+
 def test_repeated_lines_go_everywhere(docs, rows):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))

@@ -1,11 +1,11 @@
 """Quality rules: how far a document's make-up diverges from its language.
 
-Two histograms describe a document: its characters by class, and how often it
-uses the commonest words of its language.  Each is compared with the reference
-histogram of that language by the Jensen-Shannon distance (0 equal, 1 disjoint).
-Tables, shouting and symbol soup lie far from the reference; ordinary prose of
-any topic lies close to it.  Short texts scatter widely, so a table with some prose
-around it can lie as close as good prose; its many symbols per word give it away.
+Two histograms describe a document: its marks (capitals, digits, symbols, punctuation
+and signs of code) by kind, and how often it uses the commonest words of its language.
+Each is compared with the reference histogram of that language by the Jensen-Shannon
+distance (0 equal, 1 disjoint).  Tables, shouting and symbol soup lie far from the
+reference; ordinary prose of any topic lies close to it.  Small letters and blanks are
+left out of the first histogram: they are most of any text and would hide the rest.
 """
 
 from __future__ import annotations
@@ -36,15 +36,24 @@ COMMON_WORDS = {
         "y": 0.02, "a": 0.012, "los": 0.012, "del": 0.01, "se": 0.01,
     },
 }
-#: Share of each class among the characters of prose in these languages.
-CHAR_CLASSES = {
-    "capitals": 0.025,
-    "digits": 0.005,
-    "symbols": 0.001,
-    "punctuation": 0.025,
-    "spaces": 0.16,
-    "others": 0.784,
+#: Kinds of marks, the characters that are neither small letters nor blanks.
+MARKS = {
+    "capitals": r"\p{Lu}",
+    "digits": "0-9",
+    "symbols": "#*$%&|<>",
+    "punctuation": r"!\"'(),\-./:;?",
+    "code": r"@\[\]_{}~+=\^`\\",
 }
+#: Share of each kind among the marks of prose.  German writes nouns with capitals; French
+#: and Spanish have fewer capitals, French more apostrophes.
+MARK_SHARES = {
+    "en": [0.43, 0.10, 0.01, 0.45, 0.01],
+    "de": [0.50, 0.08, 0.01, 0.40, 0.01],
+    "fr": [0.36, 0.10, 0.01, 0.52, 0.01],
+    "es": [0.39, 0.10, 0.01, 0.49, 0.01],
+}
+#: For texts in any other language.
+ANY_LANGUAGE = [0.42, 0.10, 0.01, 0.46, 0.01]
 
 
 @dataclass(frozen=True)
@@ -53,18 +62,16 @@ class Rules:
 
     min_words: documents with fewer words fail outright.
     max_repeated: percent of words that may lie in repeated three-word windows.
-    max_symbols: symbols (``#*$%&|<>``) accepted per hundred words.
-    max_char_distance, max_word_distance: largest accepted distances.
-    min_chars_compared, min_words_compared: a histogram over fewer items is too
+    max_mark_distance, max_word_distance: largest accepted distances.
+    min_marks_compared, min_words_compared: a histogram over fewer items is too
     noisy to judge by and is ignored.
     """
 
     min_words: int = 50
     max_repeated: int = 50
-    max_symbols: int = 20
-    max_char_distance: float = 0.22
+    max_mark_distance: float = 0.55
     max_word_distance: float = 0.29
-    min_chars_compared: int = 200
+    min_marks_compared: int = 20
     min_words_compared: int = 200
 
 
@@ -120,19 +127,16 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
 
     Every row comes back once, untouched, and no row is moved.  Empty and NULL
     texts have too few words and fail.  A language without a reference, or NULL,
-    is judged by its characters alone.  Columns of ``docs`` whose names start with
+    is judged by its marks alone.  Columns of ``docs`` whose names start with
     ``_q_`` or equal ``quality`` are replaced.
     """
     rules = rules or Rules()
     text = F.coalesce(F.col("text"), F.lit(""))
     w, h, s = F.col("_q_words"), F.col("_q_hashes"), F.col("_q_sorted")
-    rare = F.col("_q_rare")
+    rare, marks = F.col("_q_rare"), F.col("_q_marks")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     every = sorted({word for common in COMMON_WORDS.values() for word in common})
-    found, common, chars = F.col("_q_found"), F.col("_q_common"), F.col("_q_chars")
-
-    def left(others: str) -> Column:
-        return F.length(F.regexp_replace(rare, others, ""))
+    found, common = F.col("_q_found"), F.col("_q_common")
 
     known = [
         F.when(
@@ -143,28 +147,19 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     ]
     measured = (
         docs.withColumn("_q_words", words(F.col("text")))
-        # Lower-case ASCII letters and blanks are most of a text; the classes are
-        # told apart among the few characters that remain.
+        # Lower-case ASCII letters and blanks are most of a text; marks are told apart
+        # among the few characters that remain.
         .withColumn("_q_rare", F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""))
         .withColumn("_q_hashes", windows(w, 3, F.xxhash64))
         .withColumn("_q_sorted", F.sort_array(h))
         .withColumn("_q_found", F.filter(w, lambda x: x.isin(*every)))
         .withColumn("_q_n_words", F.size(w).cast("long"))
         .withColumn("_q_word_chars", F.length(F.array_join(w, "")).cast("long"))
-        .withColumn("_q_symbols", left(r"[^#*$%&|<>]+").cast("long"))
+        .withColumn("_q_marks", F.array(*(F.length(F.regexp_replace(rare, f"[^{kind}]+", "")) for kind in MARKS.values())))
         .withColumn("_q_repeated", F.when(F.size(F.array_distinct(s)) == F.size(s), 0).otherwise(_covered(s, h)).cast("long"))
         .withColumn("_q_common", F.coalesce(*known))
-        .withColumn("_q_chars", F.array(left(r"[^\p{Lu}]+"), left(r"[^0-9]+"), left(r"[^!\"'(),\-./:;?@\[\]_{}~+=^`\\]+")))
     )
-    n_words, n_chars = F.col("_q_n_words"), F.length(text)
-    symbols, word_chars = F.col("_q_symbols"), F.col("_q_word_chars")
-    measured = measured.withColumn(
-        "_q_chars",
-        F.array(
-            chars[0], chars[1], symbols, chars[2], n_chars - word_chars,
-            word_chars - symbols - chars[0] - chars[1] - chars[2],
-        ),
-    )
+    n_words = F.col("_q_n_words")
     shared = F.aggregate(common, F.lit(0), lambda total, x: total + x)
     measured = measured.withColumn("_q_common", F.concat(common, F.array((n_words - shared).cast("int"))))
     word_distance = F.coalesce(
@@ -173,24 +168,28 @@ def judge(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
             for lang, shares in COMMON_WORDS.items()
         )
     )
+    mark_distance = F.coalesce(
+        *(F.when(F.col("lang") == lang, distance(marks, shares)) for lang, shares in MARK_SHARES.items()),
+        distance(marks, ANY_LANGUAGE),
+    )
+    n_marks = F.aggregate(marks, F.lit(0), lambda total, x: total + x)
     scored = measured.withColumn(
-        "_q_far_chars", F.when(n_chars >= rules.min_chars_compared, distance(chars, list(CHAR_CLASSES.values())))
+        "_q_far_marks", F.when(n_marks >= rules.min_marks_compared, mark_distance)
     ).withColumn("_q_far_words", F.when(n_words >= rules.min_words_compared, word_distance))
     repeated = F.col("_q_repeated")
     failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeated * n_words)
-    few_symbols = 100 * symbols <= rules.max_symbols * n_words
-    close = (F.coalesce("_q_far_chars", F.lit(0.0)) <= rules.max_char_distance) & (
+    close = (F.coalesce("_q_far_marks", F.lit(0.0)) <= rules.max_mark_distance) & (
         F.coalesce("_q_far_words", F.lit(0.0)) <= rules.max_word_distance
     )
     quality = F.struct(
         n_words.alias("n_words"),
-        word_chars.alias("word_chars"),
-        symbols.alias("n_symbols"),
+        F.col("_q_word_chars").alias("word_chars"),
+        marks[list(MARKS).index("symbols")].cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
         failed.alias("base_failed"),
-        (~failed & few_symbols & close).alias("kept"),
-        F.col("_q_far_chars").alias("char_distance"),
+        (~failed & close).alias("kept"),
+        F.col("_q_far_marks").alias("mark_distance"),
         F.col("_q_far_words").alias("word_distance"),
     )
     given = [F.col(f"`{c}`") for c in docs.columns if c != "quality" and not c.startswith("_q_")]
