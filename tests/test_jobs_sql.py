@@ -46,6 +46,7 @@ PAIRS = [
     (refresh.silver_merge_refresh, refresh.SILVER_MERGE_REFRESH_SQL),
     (refresh.guarded_silver_publish, refresh.GUARDED_SILVER_PUBLISH_SQL),
     (gold.daily_rollup, gold.DAILY_ROLLUP_SQL),
+    (gold.corrected_daily_sums, gold.CORRECTED_DAILY_SUMS_SQL),
     (gold.gold_as_of, gold.GOLD_AS_OF_SQL),
     (gold.gold_snapshot_diff, gold.GOLD_SNAPSHOT_DIFF_SQL),
     (gold.gold_full_refresh, gold.GOLD_FULL_REFRESH_SQL),

@@ -25,15 +25,24 @@ def _must_fit(value: Column, expected: Column, what: str) -> Column:
     return F.coalesce(value, F.when(expected, error))
 
 
+def exact_value(finite: Column) -> Column:
+    """A finite double as the decimal it prints as; NULL stays NULL."""
+    return _must_fit(finite.try_cast(EXACT), finite.isNotNull(), "a value")
+
+
+def exact_result(total: Column, count: Column, places: int, mean: bool) -> Column:
+    """An exact total, or the mean of ``count`` values, rounded half away from zero."""
+    return F.round(total / count.cast(COUNT) if mean else total, places).cast("double")
+
+
 def _aggregate(x: Column | str, places: int, mean: bool) -> Column:
     x = F.col(x) if isinstance(x, str) else x
     special = F.isnan(x) | (F.abs(x) == float("inf"))
     finite = F.when(~special, x)
     count = F.count(finite)
-    total = F.try_sum(_must_fit(finite.try_cast(EXACT), finite.isNotNull(), "a value"))
+    total = F.try_sum(exact_value(finite))
     total = _must_fit(total, count > 0, "a total")
-    exact = F.round(total / count.cast(COUNT) if mean else total, places).cast("double")
-    return F.coalesce(F.sum(F.when(special, x)), exact)
+    return F.coalesce(F.sum(F.when(special, x)), exact_result(total, count, places, mean))
 
 
 def exact_mean(x: Column | str, places: int) -> Column:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from vintage.functions.payload import with_metrics
 from vintage.functions.timeparse import ntz
 from vintage.jobs import sqlparts as q
-from vintage.operators import quality
+from vintage.operators import daily_sums, quality
 from vintage.operators.anomalies import off_hour
 from vintage.operators.dedup import latest_readings
+from vintage.operators.merge import merge_newer
 from vintage.operators.rollup import daily_rollup as rollup
 from vintage.operators.rollup import rollup_aggregates
 from vintage.plans import refresh
-from vintage.schemas import GOLD_VALUES, PAYLOAD_KEYS
-from vintage.sources.tables import new_work_dir, read_table
+from vintage.schemas import GOLD_VALUES, PAYLOAD_KEYS, READING_KEY
+from vintage.sources.tables import materialize, new_work_dir, read_table
 
 AS_OF = "2025-02-15 00:00:00"
 LATER = "2025-03-15 00:00:00"
@@ -99,6 +100,21 @@ SELECT * FROM j WHERE status IS NOT NULL
 """
 
 
+def corrected_daily_sums(spark: SparkSession, base: str, known_until: str = INCREMENT_AFTER) -> DataFrame:
+    """Gold from kept daily sums: those of the readings known at ``known_until``, corrected by
+    every version that arrived later instead of being summed again."""
+    landed = read_table(spark, base, "landed_readings")
+    root = new_work_dir(spark, "daily-sums")
+    known = materialize(latest_readings(landed.where(F.col("ingested_at") <= ntz(known_until))), f"{root}/silver", spark)
+    sums = materialize(daily_sums.summarise(known), f"{root}/sums", spark)
+    later = materialize(latest_readings(landed.where(F.col("ingested_at") > ntz(known_until))), f"{root}/later", spark)
+    merged = merge_newer(known, later, READING_KEY, "ingested_at")
+    return daily_sums.gold_of(daily_sums.correct(sums, daily_sums.changes(known, later), merged))
+
+
+CORRECTED_DAILY_SUMS_SQL = DAILY_ROLLUP_SQL
+
+
 def gold_full_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Replace gold with the rollup of silver, gate it, and return the table."""
     silver = read_table(spark, base, "silver_readings")
