@@ -15,6 +15,7 @@ PAIRS = [
     (export.incremental_export, export.INCREMENTAL_EXPORT_SQL),
     (export.export_missed_rows, export.EXPORT_MISSED_ROWS_SQL),
     (refresh.silver_repair, refresh.SILVER_REPAIR_SQL),
+    (refresh.withdraw_landing_files, refresh.WITHDRAW_LANDING_FILES_SQL),
     (landing.landing_batch_counts, landing.LANDING_BATCH_COUNTS_SQL),
     (landing.redelivered_rows, landing.REDELIVERED_ROWS_SQL),
     (landing.cursor_skip_risk, landing.CURSOR_SKIP_RISK_SQL),

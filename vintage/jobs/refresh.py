@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintage.jobs import sqlparts as q
 from vintage.operators.dedup import latest_readings
-from vintage.plans import refresh, repair
+from vintage.plans import refresh, repair, withdraw
 from vintage.schemas import SILVER
-from vintage.sources.tables import new_work_dir, read_table
+from vintage.sources.tables import new_work_dir, read_table, table_path
 
 
 def _published_copy(spark: SparkSession, base: str, root: str) -> str:
@@ -74,3 +75,19 @@ SELECT * EXCLUDE (own, payload) FROM fit
 QUALIFY row_number() OVER (PARTITION BY city, obs_time ORDER BY ingested_at DESC NULLS LAST, own DESC, payload DESC NULLS LAST,
   temperature_c DESC NULLS LAST, humidity_pct DESC NULLS LAST, precipitation_mm DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST) = 1
 """
+
+
+FAULTY_FILES = "batch_20250210T"
+
+
+def withdraw_landing_files(spark: SparkSession, base: str, named: str = FAULTY_FILES) -> DataFrame:
+    """Load all landing files, then take back those whose name contains ``named``; returns
+    gold, which is as if they had never landed."""
+    root = new_work_dir(spark, "withdrawal")
+    withdraw.load_files(spark, table_path(base, "landed_readings"), root, enforce=False)
+    return withdraw.withdraw_files(spark, root, F.col("landing_file").contains(named), enforce=False)
+
+
+WITHDRAW_LANDING_FILES_SQL = q.rollup(
+    q.latest(f"(SELECT * FROM landed_readings WHERE landing_file IS NULL OR NOT contains(landing_file, '{FAULTY_FILES}'))")
+)
