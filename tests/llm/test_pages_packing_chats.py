@@ -65,6 +65,23 @@ def test_a_notice_is_found_wherever_its_host_repeats_it(spark, monkeypatch):
     assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
 
 
+def test_articles_lose_what_their_site_puts_into_each(spark):
+    notice = "<div class='c17'>read all our stories for one month at half the usual price</div>"
+    quote = "to be or not to be that is the question here"
+    own = ["lions sleep in the long dry grass until rain comes again", "ships wait outside every port while clerks count their many boxes", quote]
+    pages = [f"<article class='post'><p>{text} {i}</p>{notice}<p class='q'>{quote}</p><p>End {i}</p></article>" for i, text in enumerate(own)]
+    # Words of its own make an article more than its notice and quotation.
+    more = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)]
+    rows = [(i, f"http://f.org/{i}", page.replace("</article>", f"<p class='q'>{more[i]}</p></article>")) for i, page in enumerate(pages)]
+    # A copied article in a named element stays, and so does a notice that no other article has.
+    copy = "<article><div class='body'>the same long tale stands on two pages of this one site</div></article>"
+    rows += [(10, "http://g.org/1", copy), (11, "http://g.org/2", copy), (12, "http://h.org/1", f"<article>{notice}</article>")]
+    found = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    expected = {i: f"{text} {i}\n{quote}\nEnd {i}\n{more[i]}" for i, text in enumerate(own)}
+    expected |= {10: copy[27:-16], 11: copy[27:-16], 12: notice[17:-6]}
+    assert found == expected
+
+
 def test_repeated_runs_match_brute_force():
     rng = random.Random(2)
     pages = [[[rng.choice("ab") for _ in range(rng.randrange(30))] for _ in range(3)] for _ in range(4)]
