@@ -96,3 +96,26 @@ def test_readings_without_an_hour_survive_later_batches(spark, tmp_path):
     silver = merge_stream.read_state_silver(spark, f"{tmp_path}/state").collect()
     assert sorted(r["temperature_c"] for r in silver) == [1.0, 2.0, 3.0]
     assert sorted(r["avg_temp_c"] for r in merge_stream.read_gold(spark, f"{tmp_path}/gold").collect()) == [1.0, 2.0, 3.0]
+
+
+def test_a_micro_batch_writes_only_what_it_touches(spark, tmp_path):
+    """Many small batches of new hours: rows are written again only when parts are joined."""
+    batches, hours = 17, 20
+
+    def merge(i):
+        rows = [("A", H + dt.timedelta(hours=hours * i + k), _payload(i), A2) for k in range(hours)]
+        rows += [("B", H, _payload(i), A1 + dt.timedelta(minutes=i))]
+        merge_stream.merge_batch(spark, spark.createDataFrame(rows, LANDING), i, f"{tmp_path}/state", f"{tmp_path}/gold")
+
+    for i in range(batches):
+        merge(i)
+    merge(batches - 1)  # a repeated batch changes nothing
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/state").count()
+    assert written <= 2 * (batches + 1) * (hours + 1)
+    silver = merge_stream.read_state_silver(spark, f"{tmp_path}/state")
+    assert silver.count() == batches * hours + 1
+    assert silver.where("city = 'B'").first()["temperature_c"] == batches - 1
+    want = sorted(map(tuple, daily_rollup(silver).collect()), key=str)
+    assert sorted(map(tuple, merge_stream.read_gold(spark, f"{tmp_path}/gold").collect()), key=str) == want
+    regold = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/gold").where("city = 'A'").count()
+    assert regold <= 2 * (batches + 1) * 2

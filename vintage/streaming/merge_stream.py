@@ -1,54 +1,38 @@
 """Keeping silver and gold current from the landing-file stream.
 
-Each micro-batch (``foreachBatch``) keeps its newest row per reading and merges
-it into a date-partitioned state table, replacing a stored row only when the
-incoming ``(ingested_at, payload)`` pair is greater, so batch boundaries do not
-change the result and a re-run of a failed batch changes nothing.  Only the
-dates the batch touches are read and rewritten.  With a gold path, the rollup
-rows of the touched station-days are recomputed from the state and written
-over those dates; other station-days in them are carried forward unchanged.
+Each micro-batch (``foreachBatch``) adds its newest row per reading to the state table,
+where a stored row gives way only to a greater ``(ingested_at, payload)`` pair, so batch
+boundaries do not change the result and a re-run of a failed batch changes nothing.  With
+a gold path, the rollup rows of the station-days that the batch touches are recomputed
+from the state and replace those in gold.  Both tables are kept in parts, so a micro-batch
+writes what it touches and leaves all else as it is.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vintage.functions.payload import with_metrics
-from vintage.operators.dedup import newest_per_key
 from vintage.operators.rollup import daily_rollup
-from vintage.plans.refresh import on_dates
-from vintage.schemas import GOLD, SILVER
-from vintage.sources.tables import path_exists
+from vintage.schemas import GOLD, LANDING, READING_KEY, SERVING_KEY, SILVER
+from vintage.sources.parts import Parts
+from vintage.sources.tables import materialize
 from vintage.streaming.ingest import landing_stream
 
-KEYS = ["city", "obs_time"]
-DATE = "obs_date"
-STATE_COLUMNS = ["city", "obs_time", "payload", "ingested_at"]
+#: The number of the state's change that a gold row was computed after.
+CHANGE = "_change"
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (
-        df.hint("rebalance", DATE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE)
-        .parquet(path)
-    )
-
+def _state(spark: SparkSession, path: str) -> Parts:
+    return Parts(spark, path, LANDING, READING_KEY, "ingested_at", ["payload"])
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new scratch folder of this run and batch, and read them
-    back; a batch replayed after a restart writes under the new run's folder."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
-
-def _same_day(rows: DataFrame, touched: DataFrame) -> Column:
-    """Equal station and date, where NULL equals NULL."""
-    return rows["city"].eqNullSafe(touched["city"]) & rows[DATE].eqNullSafe(touched[DATE])
+def _gold(spark: SparkSession, path: str) -> Parts:
+    return Parts(spark, path, StructType([*GOLD.fields, StructField(CHANGE, LongType())]), SERVING_KEY, CHANGE)
 
 
 def merge_batch(
@@ -60,37 +44,17 @@ def merge_batch(
     run: str = "run",
 ) -> None:
     """Merge one micro-batch into the state table (and refresh gold)."""
-    newest = newest_per_key(batch.select(*STATE_COLUMNS), KEYS, "ingested_at", ["payload"]).withColumn(
-        DATE, F.col("obs_time").cast("date")
-    )
-    newest = newest.persist()
-    try:
-        # The touched dates are calendar days: few, and bounded by the span of the
-        # data, so they come back as values and prune partitions as literals.
-        # Readings without an hour share a partition of their own, here None.
-        dates = [r[0] for r in newest.select(DATE).distinct().collect()]
-        if not dates:
-            return
-        if path_exists(spark, state_path):
-            current = spark.read.parquet(state_path).filter(on_dates(F.col(DATE), dates)).select(*STATE_COLUMNS, DATE)
-            merged_in = current.unionByName(newest)
-        else:
-            merged_in = newest
-        merged = newest_per_key(merged_in, KEYS, "ingested_at", ["payload"])
-        merged = _stage(merged, f"{state_path}.pending/{run}/{batch_id}/merged")
-        _overwrite_dates(merged, state_path)
-        if gold_path is None:
-            return
-        touched = newest.select("city", DATE).distinct()
-        readings = with_metrics(merged.join(touched, _same_day(merged, touched), "left_semi"))
-        regold = daily_rollup(readings)
-        if path_exists(spark, gold_path):
-            gold = spark.read.parquet(gold_path).filter(on_dates(F.col(DATE), dates))
-            kept = gold.join(touched, _same_day(gold, touched), "left_anti")
-            regold = kept.select(*GOLD.fieldNames()).unionByName(regold)
-        _overwrite_dates(_stage(regold, f"{state_path}.pending/{run}/{batch_id}/gold"), gold_path)
-    finally:
-        newest.unpersist()
+    state = _state(spark, state_path)
+    change, newest = state.add(batch)
+    if gold_path is None:
+        return
+    day = F.col("obs_time").cast("date")
+    # Written out, so that Spark knows how small it is and need not shuffle the state.
+    touched = newest.select(F.col("city").alias("_city"), day.alias("_day")).distinct()
+    touched = materialize(touched, f"{state_path}.touched/{run}/{batch_id}-{change}", spark)
+    same_day = F.col("city").eqNullSafe(F.col("_city")) & day.eqNullSafe(F.col("_day"))
+    readings = state.newest(state.rows().join(touched, same_day, "left_semi"))
+    _gold(spark, gold_path).add(daily_rollup(with_metrics(readings)).withColumn(CHANGE, F.lit(change).cast("long")))
 
 
 def stream_merge(
@@ -115,9 +79,8 @@ def stream_merge(
 
 def read_state_silver(spark: SparkSession, state_path: str) -> DataFrame:
     """The typed silver rows of a state table."""
-    state = spark.read.parquet(state_path)
-    return with_metrics(state).select(*SILVER.fieldNames())
+    return with_metrics(_state(spark, state_path).read()).select(*SILVER.fieldNames())
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    return spark.read.parquet(gold_path).select(*GOLD.fieldNames())
+    return _gold(spark, gold_path).read().select(*GOLD.fieldNames())
