@@ -1,6 +1,7 @@
 """Validity periods of made-up versions."""
 
 from tests.helpers import ts
+from vintage.operators import periods as operator
 from vintage.operators.dedup import latest_readings
 from vintage.operators.periods import reading_periods
 
@@ -39,3 +40,16 @@ def test_periods_give_any_past_state(spark, small):
         then = then.drop("valid_from", "valid_to")
         expected = latest_readings(log.where(f"ingested_at <= '{moment}'")).drop("ingested_at")
         assert then.exceptAll(expected).isEmpty() and expected.exceptAll(then).isEmpty()
+
+
+def test_readings_with_many_versions_are_split_and_others_are_not(spark, small, monkeypatch):
+    log = spark.read.parquet(f"{small}/landed_readings.parquet")
+    split = []
+    neighbour = operator.with_neighbour
+    monkeypatch.setattr(operator, "with_neighbour", lambda rows, *a, **k: split.append(rows.count()) or neighbour(rows, *a, **k))
+    whole = reading_periods(log)
+    assert split == []
+    monkeypatch.setattr(operator, "MANY", 5)
+    parts = reading_periods(log)
+    assert 0 < split[0] < log.count()
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
