@@ -18,5 +18,6 @@ def compact_bronze(bronze: DataFrame, root: str) -> DataFrame:
     the advised size instead of one per shuffle partition.  The ingest stream
     remembers its landing files in its own checkpoint, so none is loaded again.
     """
-    distinct = bronze.groupBy(*VERSION).agg(F.min("_source_file").alias("_source_file"))
+    # Rows are dealt out before they are sorted, so no task sorts a whole input split.
+    distinct = bronze.repartition(*VERSION).groupBy(*VERSION).agg(F.min("_source_file").alias("_source_file"))
     return snapshots.commit(distinct.hint("rebalance"), root)
