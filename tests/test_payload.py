@@ -50,6 +50,13 @@ def test_with_metrics_parses_once(spark):
     assert plan.count("from_json(") == 1
 
 
+def test_conditions_on_metrics_parse_nothing_again(spark):
+    df = spark.createDataFrame([('{"temperature_2m": 9.6}',), ('{"temperature_2m": 99}',), (None,)], "payload string")
+    fit = with_metrics(df).where("temperature_c BETWEEN -90 AND 60 AND NOT isnan(temperature_c)")
+    assert fit._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r.temperature_c for r in fit.collect()] == [9.6]
+
+
 def test_encode_keeps_null_keys(spark):
     df = spark.createDataFrame([(1.5, None, 0.0, 2.0)], ", ".join(f"{k} double" for k in PAYLOAD_KEYS))
     text = df.select(encode_payload({k: F.col(k) for k in PAYLOAD_KEYS}).alias("j")).first()["j"]
