@@ -21,6 +21,12 @@ def test_corrected_forecasts_are_closer(spark, data_dir):
     assert len(seen) > 100 and after < 0.9 * before
 
 
+def test_known_observations_are_worked_out_once(spark, small):
+    plan = temperatures.forecast_correction_model(spark, small)._jdf.queryExecution().optimizedPlan()
+    scans = [line for line in plan.toString().split("\n") if "Relation [" in line and "payload" in line]
+    assert len(scans) == 1  # for what was observed in the end; the rest is read as written
+
+
 def test_nothing_learned_passes_forecasts_through(spark):
     schema = "response_id long, city string, obs_time timestamp_ntz, forecast_c double"
     later = spark.createDataFrame([(1, "A", dt.datetime(2020, 1, 1, h), float(h)) for h in range(5)], schema)

@@ -25,14 +25,15 @@ def forecast_correction_model(spark: SparkSession, base: str) -> DataFrame:
     ends = ntz(TRAINING_ENDS)
     hours = extract.forecast_hours(kept_responses(spark, base))
     hours = hours.select("response_id", "city", "requested_at", "obs_time", corrections.plausible(F.col("temperature_2m")).alias("forecast_c"))
-    hours = materialize(hours.where("forecast_c IS NOT NULL"), f"{new_work_dir(spark, 'forecasts')}/hours", spark)
+    root = new_work_dir(spark, "forecasts")
+    hours = materialize(hours.where("forecast_c IS NOT NULL"), f"{root}/hours", spark)
 
     def observed(landed: DataFrame) -> DataFrame:
         found = observations(landed).select("city", "obs_time", corrections.plausible(F.col("temperature_c")).alias("observed_c"))
         return found.where("observed_c IS NOT NULL")
 
     landed = read_table(spark, base, "landed_readings")
-    known = observed(landed.where(F.col("ingested_at") < ends))
+    known = materialize(observed(landed.where(F.col("ingested_at") < ends)), f"{root}/known", spark)
     later = corrections.correct_forecasts(hours.where(F.col("requested_at") < ends), known, hours.where(F.col("requested_at") >= ends))
     columns = ["response_id", "city", "obs_time", "forecast_c", "corrected_c", "observed_c"]
     return later.join(observed(landed), ["city", "obs_time"], "left").select(*columns)
