@@ -119,3 +119,18 @@ def test_a_micro_batch_writes_only_what_it_touches(spark, tmp_path):
     assert sorted(map(tuple, merge_stream.read_gold(spark, f"{tmp_path}/gold").collect()), key=str) == want
     regold = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/gold").where("city = 'A'").count()
     assert regold <= 2 * (batches + 1) * 2
+
+
+def test_a_large_change_is_dealt_to_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    """Made-up readings, two versions of each."""
+    from vintage.sources import parts
+
+    monkeypatch.setattr(parts, "TASK_ROWS", 50)
+    hours = spark.range(500).selectExpr("concat('A', id % 3) AS city", "timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, CAST(id AS INT)) AS obs_time")
+    versions = spark.sql("SELECT CAST(id AS STRING) AS payload, timestamp_ntz'2025-02-01' + make_interval(0, 0, 0, CAST(id AS INT)) AS ingested_at FROM range(2)")
+    batch = hours.crossJoin(versions).select(*LANDING.fieldNames())
+    merge_stream.merge_batch(spark, batch, 0, f"{tmp_path}/state")
+    written = list((tmp_path / "state").glob("*/part-*.parquet"))
+    assert len(written) > 15
+    rows = spark.read.parquet(*map(str, written)).collect()
+    assert len(rows) == 500 and {r.payload for r in rows} == {"1"}

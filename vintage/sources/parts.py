@@ -19,6 +19,8 @@ from vintage.sources.tables import path_exists
 
 #: Parts of one size that are joined into one.
 FANOUT = 8
+#: Rows that one task compares, few enough to be sorted in memory.
+TASK_ROWS = 200_000
 
 
 class Parts:
@@ -52,27 +54,35 @@ class Parts:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows.select(*self.schema.fieldNames()), self.keys, self.version, self.tiebreak)
+    def newest(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """The row of each key that counts.  With the ``count`` of ``rows``, they are dealt to as
+        many tasks as it takes to sort them in memory, before they are compared."""
+        rows = rows.select(*self.schema.fieldNames())
+        if count is not None:
+            rows = rows.repartition(count // TASK_ROWS + 1, *self.keys)
+        return newest_per_key(rows, self.keys, self.version, self.tiebreak)
 
     def read(self) -> DataFrame:
-        return self.newest(self.rows())
+        rows = self.rows()
+        return self.newest(rows, rows.count())
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+    def _write(self, rows: DataFrame, first: int, last: int, count: int | None) -> DataFrame:
         folder = f"{self.path}/{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}"
-        self.newest(rows).write.mode("errorifexists").parquet(folder)
+        self.newest(rows, count).write.mode("errorifexists").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def add(self, rows: DataFrame) -> tuple[int, DataFrame]:
-        """Make ``rows`` the next change; returns its number and the newest row of each key in it."""
+    def add(self, rows: DataFrame, count: int | None = None) -> tuple[int, DataFrame]:
+        """Make ``rows`` the next change; returns its number and the newest row of each key in it.
+        Give their ``count`` where they may be many."""
         parts = self._current()
         number = parts[-1][1] + 1 if parts else 0
-        added = self._write(rows, number, number)
+        added = self._write(rows, number, number, count)
         size = 1
         while (number + 1) % (size * FANOUT) == 0:
             size *= FANOUT
         if size > 1:
             first = number + 1 - size
             joined = [folder for start, _, folder in self._current() if start >= first]
-            self._write(self.spark.read.schema(self.schema).parquet(*joined), first, number)
+            rows = self.spark.read.schema(self.schema).parquet(*joined)
+            self._write(rows, first, number, rows.count())
         return number, added

@@ -45,7 +45,7 @@ def merge_batch(
 ) -> None:
     """Merge one micro-batch into the state table (and refresh gold)."""
     state = _state(spark, state_path)
-    change, newest = state.add(batch)
+    change, newest = state.add(batch, batch.count())
     if gold_path is None:
         return
     day = F.col("obs_time").cast("date")
