@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from vintage.llm import collocations
@@ -72,6 +73,29 @@ def test_small_portions_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, collocations.frequent_phrases(docs, 5).collect())) == whole
 
 
+def test_tasks_spell_out_words_but_no_longer_phrases(spark, rows, monkeypatch):
+    frame = type(spark.range(1))
+    made, apply = [], frame.mapInArrow
+
+    def counting(self, func, schema, *args, **kwargs):
+        result = apply(self, func, schema, *args, **kwargs)
+        if "phrase string" in schema:
+            made.extend(r.phrase for r in result.select("phrase").collect())
+        return result
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    found = collocations.frequent_phrases(docs, 10)
+    assert found.where("size > 1").count() > 200
+    assert made and not [phrase for phrase in made if " " in phrase]
+
+
+def test_phrases_that_share_a_code_are_counted_apart():
+    codes, heads = np.array([7, 5, 7, 7, 5], np.uint64), np.array([2, 9, 1, 2, 9], np.uint64)
+    summed = collocations._summed(codes, heads, np.array([1, 1, 10, 1, 3]))
+    assert [x.tolist() for x in summed] == [[5, 7, 7], [9, 1, 2], [4, 10, 2]]
+
+
 def test_scores_do_not_overflow(spark):
     n = 9 * 10**18
     frequent = spark.createDataFrame(
